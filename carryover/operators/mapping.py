@@ -12,7 +12,7 @@ turned into ``Column`` expressions; the data itself never leaves Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException, ParseException
@@ -46,8 +46,6 @@ def mapping_problems(mapping: DataFrame) -> DataFrame:
     """
     active = mapping.filter(F.col("transform_action").isNotNull())
     keys = ["target_object", "source_table", "target_field"]
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys)
     reasons = F.array_compact(
         F.array(

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .functions import quote
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -167,6 +169,42 @@ class Workspace:
     def export_dir(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 
+    def export(self, name: str, df: DataFrame, fmt: str = "csv") -> int:
+        """Export a whole report or table with a header and return its row count.
+
+        Each export is a new complete version; the newest one replaces the
+        previous export for readers (:meth:`export_path`).  CSV cannot hold
+        lists or structs, so those columns are written as JSON text.
+        """
+        out = df
+        if fmt == "csv":
+            out = df.select(
+                *[
+                    (F.to_json(F.col(quote(f.name))) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(quote(f.name))).alias(f.name)
+                    for f in df.schema.fields
+                ]
+            )
+        base = self.export_dir(name)
+        versions = sorted(int(d[1:]) for d in self.fs.list_dirs(base) if d.startswith("v") and d[1:].isdigit())
+        path = f"{base}/v{(versions[-1] + 1) if versions else 1:08d}"
+        counted, obs = count_rows(out)
+        writer = counted.write.mode("errorifexists").format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", True)
+        writer.save(path)
+        rows = int(obs.get["rows"])
+        self.audit.append(("export", name, rows))
+        return rows
+
+    def export_path(self, name: str) -> str | None:
+        """Folder of the current export of ``name``."""
+        base = self.export_dir(name)
+        fs = self.fs
+        for d in sorted((d for d in fs.list_dirs(base) if d.startswith("v")), reverse=True):
+            if fs.exists(f"{base}/{d}/_SUCCESS"):
+                return f"{base}/{d}"
+        return None
+
     # -- reports ----------------------------------------------------------
     def register_report(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Register a report that is rebuilt over the current tables on each use."""
