@@ -212,7 +212,7 @@ def _fits(kind: str, v):
     if kind == "double":
         return v.rlike(DOUBLE_TEXT)
     if kind == "date":
-        return v.rlike(DATE_TEXT) & F.try_to_date(v, F.lit("yyyy-MM-dd")).isNotNull()
+        return v.rlike(DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
     if kind == "boolean":
         return F.lower(v).isin("true", "false")
     raise ValueError(kind)
@@ -248,7 +248,7 @@ def typed_value(v, kind: str):
     if kind == "double":
         return v.try_cast("double")
     if kind == "date":
-        return F.try_to_date(v, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(v, "yyyy-MM-dd")
     if kind == "boolean":
         return F.when(v.isNotNull(), F.lower(v) == "true")
     return v
