@@ -50,6 +50,31 @@ def map_project(spark: SparkSession, tables: str) -> DataFrame:
     return mapping.apply_mapping(read_table(spark, tables, CONTRACTORS), _mapping(spark, tables), OBJECT, CONTRACTORS)
 
 
+def _mapped_by(spark, tables, action: str) -> DataFrame:
+    rules = _mapping(spark, tables).filter(F.col("transform_action") == action)
+    return mapping.apply_mapping(read_table(spark, tables, CONTRACTORS), rules, OBJECT, CONTRACTORS)
+
+
+def map_copy(spark: SparkSession, tables: str) -> DataFrame:
+    """Contractor rows filled by the mapping's copy actions alone, types kept."""
+    return _mapped_by(spark, tables, "copy")
+
+
+def map_default(spark: SparkSession, tables: str) -> DataFrame:
+    """Contractor rows filled by the mapping's default actions alone: one text per field."""
+    return _mapped_by(spark, tables, "default")
+
+
+def map_rule(spark: SparkSession, tables: str) -> DataFrame:
+    """Contractor rows filled by the mapping's rule expressions alone."""
+    return _mapped_by(spark, tables, "rule")
+
+
+def stage_init(spark: SparkSession, tables: str) -> DataFrame:
+    """Mapped contractor rows with an empty load state (no id, outcome or errors)."""
+    return staging.with_load_state(map_project(spark, tables))
+
+
 def mapping_load(spark: SparkSession, tables: str) -> DataFrame:
     """Check the mapping sheet and store it as the control table."""
     ws = Workspace.create(spark)
@@ -278,6 +303,13 @@ def postload_report(spark: SparkSession, tables: str) -> DataFrame:
     return _postload(spark, tables)[1]
 
 
+def column_compare(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged contractor rows compared field by field with the target records they hold."""
+    ws = _workspace_with_inputs(spark, tables)
+    stg = stage_source(ws, spark, tables, CONTRACTORS)
+    return reports.compare_columns(stg, read_table(spark, tables, "tgt_account"))
+
+
 def reconcile_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per mapped field: rows checked against the target and rows disagreeing."""
     return reports.reconcile_summary(postload_report(spark, tables))
