@@ -51,11 +51,16 @@ def differs(staged: Column, loaded: Column, staged_type: T.DataType, loaded_type
     """
     s_text = isinstance(staged_type, T.StringType)
     l_text = isinstance(loaded_type, T.StringType)
+    unconvertible = F.lit(False)
     if s_text and not l_text and not isinstance(loaded_type, T.NullType):
-        staged = staged.try_cast(loaded_type)
+        converted = staged.try_cast(loaded_type)
+        unconvertible = staged.isNotNull() & converted.isNull()
+        staged = converted
     elif l_text and not s_text and not isinstance(staged_type, T.NullType):
-        loaded = loaded.try_cast(staged_type)
-    return F.when(~staged.eqNullSafe(loaded), F.lit("Y"))
+        converted = loaded.try_cast(staged_type)
+        unconvertible = loaded.isNotNull() & converted.isNull()
+        loaded = converted
+    return F.when(unconvertible | ~staged.eqNullSafe(loaded), F.lit("Y"))
 
 
 def error_class(errors: Column) -> Column:

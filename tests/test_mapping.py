@@ -61,3 +61,27 @@ def test_rule_check_uses_only_the_analyzer(spark):
     src = spark.createDataFrame([("073", "Acme")], "`contractor id` string, name string")
     got = {r["target_field"]: r["valid"] for r in mapping.check_rules(spark, m, {"src_c": src}).collect()}
     assert got == {"AccountNumber": True, "Phone": False, "Fax": False}
+
+
+def test_copy_keeps_type_and_default_is_text_on_every_row(spark):
+    src = spark.createDataFrame([(7, "a"), (None, None)], "employees int, `odd name` string")
+    m = spark.createDataFrame(
+        [
+            ("Mine__c", "Employees__c", "src_m", "copy", "employees", None, None),
+            ("Mine__c", "Label__c", "src_m", "copy", "odd name", None, None),
+            ("Mine__c", "Source__c", "src_m", "default", None, "0", None),
+            ("Mine__c", "Blank__c", "src_m", "default", None, None, None),
+        ],
+        MAP,
+    )
+    out = mapping.apply_mapping(src, m, "Mine__c", "src_m")
+    types = dict(out.dtypes)
+    assert types["Employees__c"] == "int" and types["Source__c"] == "string"
+    got = sorted((tuple(r) for r in out.collect()), key=repr)
+    assert got == sorted([(7, "a", "0", "", "src_m"), (None, None, "0", "", "src_m")], key=repr)
+
+
+def test_rule_sees_source_qualified_names(spark):
+    src = spark.createDataFrame([("x", 2)], "code string, n int")
+    m = spark.createDataFrame([("Account", "Code", "src_q", "rule", None, None, "concat(src_q.code, '-', n * 2)")], MAP)
+    assert mapping.apply_mapping(src, m, "Account", "src_q").first()["Code"] == "x-4"
