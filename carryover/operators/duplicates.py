@@ -13,10 +13,17 @@ task: counts are partial aggregates and ranks come from
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import col, descending_text_key, normalize_name, trigrams
+from ..workspace import shared_root
 from .ranking import row_number_within
 
 
@@ -117,18 +124,114 @@ def normalized_duplicate_groups(names: DataFrame) -> DataFrame:
     )
 
 
-def similar_name_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs of distinct names whose trigram sets have Jaccard similarity >= threshold.
+def lsh_shape(threshold: float, recall: float = 0.99) -> tuple[int, int]:
+    """Rows per band and bands of a MinHash index for a Jaccard threshold.
 
-    Exact, with no all-pairs step, by prefix filtering: trigrams are ordered
-    from rarest to most common, and two sets with Jaccard at least ``t`` must
-    share a trigram among the first ``|A| - ceil(t*|A|) + 1`` of each.  Only
-    names sharing such a prefix trigram become candidates, and a size filter
-    (``t*|A| <= |B| <= |A|/t``) prunes more before each candidate pair's
-    similarity is computed exactly.  ``names`` has one column ``name``.
+    A pair of similarity ``s`` shares a band with probability
+    ``1 - (1 - s**rows)**bands``.  Rows are chosen so that one band alone
+    catches a pair at the threshold about one time in six; bands are then
+    added until a pair at the threshold is caught with ``recall``.  Pairs
+    above the threshold are caught more often, pairs well below it rarely.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
+    if threshold == 1:
+        return 8, 1
+    rows = max(1, round(math.log(0.17) / math.log(threshold)))
+    hit = threshold**rows
+    bands = max(1, math.ceil(math.log(1 - recall) / math.log(1 - hit)))
+    return rows, bands
+
+
+LSH_SEED = 7_919  # fixes the MinHash family, so a rerun finds the same candidates
+SIGNATURE_CHUNK = 1_024  # names whose signatures are computed together in one task
+BUCKET_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("band", T.IntegerType()),
+        T.StructField("bucket", T.LongType()),
+    ]
+)
+
+
+def _band_buckets(rows: int, bands: int):
+    """A ``mapInArrow`` function from (name, trigram hashes) to (name, band, bucket).
+
+    Hash function ``i`` maps a trigram hash ``x`` to the high half of
+    ``a_i * x + b_i`` modulo 2**64 (multiply-shift hashing); a name's
+    signature holds each function's minimum over its trigrams.  A band's
+    bucket mixes its ``rows`` minima into one 64-bit value.  Names are taken
+    a chunk at a time so the hash matrix stays a few megabytes.
+    """
+    rng = np.random.default_rng(LSH_SEED)
+    count = rows * bands
+    mult = (rng.integers(1, 2**63, size=count, dtype=np.uint64) | np.uint64(1))[:, None]
+    add = rng.integers(0, 2**63, size=count, dtype=np.uint64)[:, None]
+    mix = (rng.integers(1, 2**63, size=rows, dtype=np.uint64) | np.uint64(1))[None, :, None]
+    shift = np.uint64(32)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(0)
+            hashes = batch.column(1)
+            offsets = np.asarray(hashes.offsets, dtype=np.int64)
+            offsets = offsets - offsets[0]
+            values = np.asarray(hashes.flatten(), dtype=np.int64).view(np.uint64)
+            for start in range(0, len(batch), SIGNATURE_CHUNK):
+                stop = min(start + SIGNATURE_CHUNK, len(batch))
+                lo, hi = offsets[start], offsets[stop]
+                hashed = (mult * values[lo:hi][None, :] + add) >> shift
+                signature = np.minimum.reduceat(hashed, offsets[start:stop] - lo, axis=1)
+                buckets = (signature.reshape(bands, rows, -1) * mix).sum(axis=1, dtype=np.uint64)
+                k = stop - start
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        names.take(pa.array(np.tile(np.arange(start, stop), bands))),
+                        pa.array(np.repeat(np.arange(bands, dtype=np.int32), k)),
+                        pa.array(buckets.reshape(-1).view(np.int64)),
+                    ],
+                    schema=pa.schema([("name", pa.string()), ("band", pa.int32()), ("bucket", pa.int64())]),
+                )
+
+    return assign
+
+
+def _minhash_candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Pairs of names that share at least one MinHash band.
+
+    Trigrams are hashed by Spark; signatures and band buckets are computed
+    per partition with vectorised arithmetic, so no shuffle is needed until
+    names meet in the join on (band, bucket).  Only names with an identical
+    band ever form a pair, so unrelated names are never paired.
+    """
+    rows, bands = lsh_shape(threshold, recall)
+    hashed = sets.select("name", F.transform("grams", lambda g: F.xxhash64(g)).alias("hashes"))
+    keyed = hashed.mapInArrow(_band_buckets(rows, bands), BUCKET_SCHEMA)
+    a = keyed.alias("a")
+    b = keyed.alias("b")
+    return (
+        a.join(
+            b,
+            (F.col("a.band") == F.col("b.band"))
+            & (F.col("a.bucket") == F.col("b.bucket"))
+            & (F.col("a.name") < F.col("b.name")),
+        )
+        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
+        .distinct()
+    )
+
+
+def _prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of names sharing a trigram in their prefixes (exact, see below).
+
+    Trigrams are ordered from rarest to most common, and two sets with
+    Jaccard at least ``t`` must share a trigram among the first
+    ``|A| - ceil(t*|A|) + 1`` of each.  A size filter
+    (``t*|A| <= |B| <= |A|/t``) prunes more.  The candidates are exactly
+    complete, but names built from a small vocabulary make even the rarest
+    trigrams common, and then the candidates grow with the square of the
+    names.
     """
-    distinct = names.filter(F.col("name").isNotNull()).select("name").distinct()
-    sets = distinct.select("name", trigrams(F.col("name")).alias("grams")).filter(F.size("grams") > 0)
     exploded = sets.select("name", F.explode("grams").alias("gram"))
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     ranked = exploded.join(freq, "gram")
@@ -142,7 +245,7 @@ def similar_name_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     a = prefixed.alias("a")
     b = prefixed.alias("b")
-    candidates = (
+    return (
         a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.name") < F.col("b.name")))
         .filter(
             (F.col("b.n") >= F.col("a.n") * F.lit(threshold))
@@ -151,6 +254,33 @@ def similar_name_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
         .distinct()
     )
+
+
+def similar_name_pairs(
+    names: DataFrame, threshold: float = 0.8, recall: float = 0.99, exact: bool = False
+) -> DataFrame:
+    """Pairs of distinct names whose trigram sets have Jaccard similarity >= threshold.
+
+    ``names`` has one column ``name``; NULLs and names below three characters
+    pair with nothing.  Candidates come from a MinHash index
+    (:func:`lsh_shape`), which finds a pair at the threshold with probability
+    ``recall`` and a more similar pair more surely; with ``exact`` they come
+    from prefix filtering, which finds every pair but can grow quadratically
+    on names drawn from a small vocabulary.  Every candidate's similarity is
+    then computed exactly from the two trigram sets, so each returned pair
+    qualifies and carries its true similarity.  Output: ``name_a < name_b``,
+    ``similarity``.
+    """
+    spark = names.sparkSession
+    shared_root(spark)
+    # The names feed the index and both sides of the check; saving them once
+    # keeps an expensive normalisation upstream from running for each use.
+    # Signatures cost far more than the bytes of a name suggest, so the names
+    # are spread over all shuffle partitions rather than packed by size.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = names.select("name").distinct().repartition(spread, "name").checkpoint()
+    sets = distinct.select("name", trigrams(F.col("name")).alias("grams")).filter(F.size("grams") > 0)
+    candidates = _prefix_candidates(sets, threshold) if exact else _minhash_candidates(sets, threshold, recall)
     sa = sets.select(F.col("name").alias("name_a"), F.col("grams").alias("ga"))
     sb = sets.select(F.col("name").alias("name_b"), F.col("grams").alias("gb"))
     inter = F.size(F.array_intersect("ga", "gb"))

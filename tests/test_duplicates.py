@@ -129,7 +129,7 @@ def test_similar_pairs_equal_brute_force(spark):
     names = base + base[:5] + [None]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     for t in (0.5, 0.8):
-        got = {(r["name_a"], r["name_b"]): r["similarity"] for r in dup.similar_name_pairs(df, t).collect()}
+        got = {(r["name_a"], r["name_b"]): r["similarity"] for r in dup.similar_name_pairs(df, t, exact=True).collect()}
         distinct = sorted(set(base))
         expected = {}
         for i, a in enumerate(distinct):
@@ -142,6 +142,47 @@ def test_similar_pairs_equal_brute_force(spark):
             assert abs(got[k] - v) < 1e-12
 
 
+def _variant_names():
+    """Names from a small vocabulary with suffix variants and typos, like real registers."""
+    firsts = ["cedar", "lunden", "granite", "obsidian", "verity", "zephyr", "umber", "drayton"]
+    trades = ["welding", "hauling", "blasting", "rigging", "crushing services"]
+    suffixes = ["inc", "inc.", "llc", "l.l.c.", "ltd", "& sons", ""]
+    out = []
+    for i, f in enumerate(firsts):
+        for j, t in enumerate(trades):
+            for k, s in enumerate(suffixes):
+                name = f"{f} {t} {s}".strip()
+                out.append(name)
+                if (i + j + k) % 3 == 0:
+                    out.append(name.replace("a", "e", 1))
+    return out
+
+
+def test_minhash_pairs_are_exact_and_nearly_complete(spark):
+    names = _variant_names()
+    df = spark.createDataFrame([(n,) for n in names + names[:40] + [None, "ab"]], "name string")
+    distinct = sorted(set(names))
+    expected = {}
+    for i, a in enumerate(distinct):
+        for b in distinct[i + 1 :]:
+            s = _jaccard(a, b)
+            if s >= 0.8:
+                expected[(a, b)] = s
+    rows = dup.similar_name_pairs(df, 0.8).collect()
+    got = {(r["name_a"], r["name_b"]): r["similarity"] for r in rows}
+    assert len(got) == len(rows)
+    assert len(expected) > 100
+    for pair, sim in got.items():
+        assert abs(expected[pair] - sim) < 1e-12
+    assert len(got) >= 0.95 * len(expected)
+
+
+def test_lsh_shape_reaches_the_recall_at_the_threshold():
+    for t in (0.5, 0.7, 0.8, 0.9):
+        rows, bands = dup.lsh_shape(t, 0.99)
+        assert 1 - (1 - t**rows) ** bands >= 0.99
+
+
 def test_repeated_rows_count_exact_copies_with_nulls_equal(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("a", 1), ("b", 2), ("b", 2), ("b", 2)], "k string, v int")
     r = dup.repeated_rows(df, "t").collect()[0].asDict()
