@@ -16,8 +16,9 @@ Each subcommand is one step a migration team runs by hand, in this order::
 State lives in the workspace folder, which should be on storage every
 executor can reach.  The target is a table target kept in the workspace; it
 is seeded once from ``tgt_<object>`` files with ``get-tgt --seed``.
-Submit with ``spark-submit -m carryover`` or run ``python -m carryover``;
-the session takes its settings from the submit command.
+Run ``python -m carryover``, or on a cluster submit a script that calls
+:func:`main` with the package shipped by ``--py-files``; the session takes
+its settings from the submit command.
 """
 
 from __future__ import annotations
