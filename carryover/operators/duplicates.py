@@ -103,15 +103,15 @@ def normalized_duplicate_groups(names: DataFrame) -> DataFrame:
 
     ``names`` has columns ``name`` and ``source``.  One row per normalized
     name shared by two or more rows, with row, spelling and source counts.
-    Distinct raw names are counted after a first aggregate by
-    ``(norm_name, name, source)``, which shrinks a hot name to a few rows
-    before the second shuffle.
+    A first aggregate by ``(name, source)`` shrinks a hot name to one row
+    per partition before any shuffle, and the normalisation, which runs in
+    Python, then sees each spelling once instead of every row.
     """
     per_spelling = (
         names.filter(F.col("name").isNotNull())
-        .withColumn("norm_name", normalize_name(F.col("name")))
-        .groupBy("norm_name", "name", "source")
+        .groupBy("name", "source")
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("norm_name", normalize_name(F.col("name")))
     )
     return (
         per_spelling.groupBy("norm_name")

@@ -194,7 +194,8 @@ def similar_name_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of normalized contractor names with similar trigram sets."""
     from ..functions import normalize_name
 
-    names = read_table(spark, tables, CONTRACTORS).select(normalize_name(F.col("contractor_name")).alias("name"))
+    spellings = read_table(spark, tables, CONTRACTORS).select("contractor_name").distinct()
+    names = spellings.select(normalize_name(F.col("contractor_name")).alias("name"))
     return dup.similar_name_pairs(names, 0.8)
 
 
