@@ -40,13 +40,15 @@ def mapping_problems(mapping: DataFrame) -> DataFrame:
     """One row per mapping row that breaks a rule, with the reason.
 
     Checked are rows with an action: the action is one of copy, default and
-    rule; copy has a source column and rule an expression; no two rows fill
-    the same field of one object from one source; and no field takes the name
-    of a technical staging column.  Runs as one Spark job over the mapping.
+    rule; copy has a source column and rule an expression; no field of one
+    object is filled from one source by two different rules (exact copies
+    of a row are one rule); and no field takes the name of a technical
+    staging column.  Runs as one Spark job over the mapping.
     """
     active = mapping.filter(F.col("transform_action").isNotNull())
     keys = ["target_object", "source_table", "target_field"]
     w = Window.partitionBy(*keys)
+    rule = F.struct("transform_action", "source_column", "default_value", "rule_expression")
     reasons = F.array_compact(
         F.array(
             F.when(~F.col("transform_action").isin(*ACTIONS), F.lit("unknown action")),
@@ -58,7 +60,7 @@ def mapping_problems(mapping: DataFrame) -> DataFrame:
                 (F.col("transform_action") == "rule") & F.col("rule_expression").isNull(),
                 F.lit("rule without rule_expression"),
             ),
-            F.when(F.count(F.lit(1)).over(w) > 1, F.lit("field mapped twice")),
+            F.when(F.size(F.collect_set(rule).over(w)) > 1, F.lit("field mapped twice")),
             F.when(
                 F.lower(F.col("target_field")).isin(*TECH_COLUMNS),
                 F.lit("field named like a technical column"),
@@ -121,16 +123,23 @@ def rule_column(rule) -> Column:
 
 
 def mapping_columns(mapping: DataFrame, obj: str, source: str) -> list[Column]:
-    """Column expressions of the active rules, in mapping order."""
-    rules = active_rules(mapping, obj, source).collect()
-    seen = set()
-    for r in rules:
+    """Column expressions of the active rules, in mapping order.
+
+    A row repeated exactly is one rule; two different rules for one field
+    are an error.
+    """
+    seen: dict[str, tuple] = {}
+    rules = []
+    for r in active_rules(mapping, obj, source).collect():
         f = r["target_field"]
-        if f in seen:
-            raise MappingError(f"{obj}.{f} is mapped twice from {source}")
         if f.lower() in TECH_COLUMNS:
             raise MappingError(f"{obj}.{f} takes the name of a technical column")
-        seen.add(f)
+        if f in seen:
+            if seen[f] != tuple(r):
+                raise MappingError(f"{obj}.{f} is mapped twice from {source}")
+            continue
+        seen[f] = tuple(r)
+        rules.append(r)
     return [rule_column(r) for r in rules]
 
 

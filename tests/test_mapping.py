@@ -85,3 +85,12 @@ def test_rule_sees_source_qualified_names(spark):
     src = spark.createDataFrame([("x", 2)], "code string, n int")
     m = spark.createDataFrame([("Account", "Code", "src_q", "rule", None, None, "concat(src_q.code, '-', n * 2)")], MAP)
     assert mapping.apply_mapping(src, m, "Account", "src_q").first()["Code"] == "x-4"
+
+
+def test_an_exact_copy_of_a_mapping_row_is_one_rule(spark):
+    copy = ("Account", "Name", "src_c", "copy", "name", None, None)
+    m = _mapping(spark, extra=[copy])
+    mapping.validate_mapping(m)
+    src = spark.createDataFrame([("073", "Acme")], "`contractor id` string, name string")
+    out = mapping.apply_mapping(src, m, "Account", "src_c")
+    assert out.columns == ["AccountNumber", "Name", "Type", "source_table"]

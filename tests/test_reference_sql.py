@@ -23,6 +23,10 @@ PAIRS = [
     (jobs.repeated_source_rows, "exact_copies_per_source"),
     (jobs.late_responses, "responses_over_an_hour"),
     (jobs.mapping_select, "account_rules_from_contractors"),
+    (jobs.duplicate_groups, "names_held_twice"),
+    (jobs.duplicate_survivors, "survivor_per_name"),
+    (jobs.map_copy, "contractor_copied_fields"),
+    (jobs.map_default, "contractor_default_fields"),
 ]
 
 
