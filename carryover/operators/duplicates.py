@@ -44,8 +44,14 @@ def duplicate_rows(df: DataFrame, by: str = "Name") -> DataFrame:
 
 
 def rank_order(key: str):
-    """Survivor order: a row holding a target id first, then the smallest key."""
-    return [F.col("id").desc_nulls_last(), col(key).asc_nulls_last()]
+    """Survivor order as ascending columns: a row holding a target id first
+    (the greatest id if several do), then the smallest key, NULL keys last."""
+    return [
+        F.col("id").isNull(),
+        descending_text_key(F.col("id")),
+        col(key).isNull(),
+        col(key),
+    ]
 
 
 def rank_duplicates(df: DataFrame, by: str = "Name", key: str = "AccountNumber") -> DataFrame:

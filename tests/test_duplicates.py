@@ -63,12 +63,31 @@ def test_rank_numbers_groups_in_survivor_order(spark):
 def test_row_numbers_stay_exact_when_one_group_spans_partitions(spark):
     rows = [("hot", i) for i in range(5000)] + [("cold", i) for i in range(7)] + [(None, i) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, o int")
-    out = row_number_within(df, ["g"], [F.col("o").asc()], "rn", partitions=16)
+    out = row_number_within(df, ["g"], [F.col("o")], "rn", partitions=16)
     got = sorted((r["g"] or "", r["o"], r["rn"]) for r in out.collect())
     expected = sorted((g or "", o, o + 1) for g, o in rows)
     assert got == expected
 
 
+def test_row_numbers_of_a_hot_null_group_and_two_part_groups(spark):
+    rows = (
+        [(None, "x", i) for i in range(3000)]
+        + [("a", "x", i) for i in range(2000)]
+        + [("a", None, i) for i in range(1500)]
+        + [("b", "y", i) for i in range(4)]
+    )
+    df = spark.createDataFrame(rows, "g string, h string, o int")
+    out = row_number_within(df, ["g", "h"], [F.col("o").isNull(), -F.col("o")], "rn", partitions=12)
+    got = sorted(((r["g"] or "", r["h"] or "", r["o"]), r["rn"]) for r in out.collect())
+    sizes = {}
+    for g, h, _ in rows:
+        sizes[(g, h)] = sizes.get((g, h), 0) + 1
+    # Descending o within each (g, h), so the greatest o is numbered 1.
+    expected = sorted(((g or "", h or "", o), sizes[(g, h)] - o) for g, h, o in rows)
+    assert got == expected
+    assert out.columns == ["g", "h", "o", "rn"]
+
+
 def test_flag_keeps_every_row_and_earlier_errors(spark):
     rows = _staging_rows()
     df = spark.createDataFrame(rows, STAGING)
