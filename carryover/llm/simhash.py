@@ -181,7 +181,9 @@ def near_links(distinct: DataFrame, distance: int, largest: int = 8192) -> DataF
         a, b = [], []
         for nodes, bits in zip(batch["nodes"], batch["bits"]):
             nodes = nodes.values.to_numpy()
-            roots = local_roots(bits.values.to_numpy(), distance)
+            order = np.argsort(nodes)  # a group's root is then its least node, which no link leads down from
+            nodes = nodes[order]
+            roots = local_roots(bits.values.to_numpy()[order], distance)
             linked = roots != np.arange(len(roots))
             a.append(nodes[linked])
             b.append(nodes[roots[linked]])
