@@ -5,14 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import fingerprints, quality, simhash, token_counts
+from . import fingerprints, language_id, mixing, packing, passages, quality, simhash, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long passages that earlier documents hold, and what was removed."""
+    return passages.remove_repeats(table(spark, folder, "documents")).select(
+        "row.doc_id", "component_id", "n_removed", "removed", "text"
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, over three-word shingles at two bits or fewer."""
     return simhash.near_duplicates(table(spark, folder, "documents"), words_per_shingle=3, distance=2)
@@ -24,6 +32,24 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary, limit=512)
 
 
+def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as training sequences in batches of similar length."""
+    return packing.pack(table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in a mixture that favours small sources."""
+    return mixing.mix(table(spark, folder, "documents")).select(
+        "row.doc_id", "source", "block", "slot", "place", "all_sources"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of the documents is kept out of learning."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    return language_id.identify(table(spark, folder, "documents"), held_out=fold == 2)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality counts and verdict of every document."""
     return quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
