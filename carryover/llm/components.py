@@ -44,7 +44,8 @@ def components(links: DataFrame) -> DataFrame:
             ).alias("e")
         )
         hung = saved(pairs.select("e.*").where("node != less").distinct())
-        parents = hung.groupBy(F.col("node").alias("_node")).agg(F.min("less").alias("_up"))
+        # Both sides of the join are stored rows, so Spark can split the links of a node that most others lead to.
+        parents = saved(hung.groupBy(F.col("node").alias("_node")).agg(F.min("less").alias("_up")))
         edges = saved(
             hung.join(parents, F.col("less") == F.col("_node"), "left")
             .select("node", F.coalesce("_up", "less").alias("less"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, language_id, mixing, packing, passages, quality, simhash, token_counts
+from . import fingerprints, language_id, licences, mixing, packing, page_text, passages, quality, simhash, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +32,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary, limit=512)
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(table(spark, folder, "pages"))
+
+
 def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as training sequences in batches of similar length."""
     return packing.pack(table(spark, folder, "documents"))
@@ -50,6 +55,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(table(spark, folder, "documents"), held_out=fold == 2)
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices found in every document."""
+    return licences.scan(table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality counts and verdict of every document."""
     return quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
