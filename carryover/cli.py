@@ -119,6 +119,7 @@ def run(ws: Workspace, args: argparse.Namespace) -> DataFrame:
             source_glob=args.glob,
             dup_by=args.dup_by or None,
             mapping_format=args.format,
+            again=args.again,
         )
     raise ValueError(f"unknown action {action!r}")
 
@@ -173,6 +174,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--mapping", required=True)
     s.add_argument("--format", default="parquet")
     s.add_argument("--seed")
+    s.add_argument("--again", action="store_true", help="start a new migration if the last one is finished")
     s.add_argument("--dup-by", default="Name")
     return p
 

@@ -1,13 +1,12 @@
 """Column helpers used across the operators."""
 
 from .columns import (
+    JSON_EXACT,
     TECH_COLUMNS,
     col,
-    conform,
     descending_text_key,
     differs,
     error_class,
-    file_stem,
     normalize_name,
     quote,
     trigrams,
@@ -16,13 +15,12 @@ from .columns import (
 )
 
 __all__ = [
+    "JSON_EXACT",
     "TECH_COLUMNS",
     "col",
-    "conform",
     "descending_text_key",
     "differs",
     "error_class",
-    "file_stem",
     "normalize_name",
     "quote",
     "trigrams",

@@ -14,6 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# JSON that tells any two rows apart: NULLs are written, times keep their microseconds.
+JSON_EXACT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 # Technical columns that follow the mapped fields on every staged row.
 TECH_COLUMNS = ("source_table", "id", "success", "errors")
 
@@ -69,12 +76,6 @@ def error_class(errors: Column) -> Column:
     return F.substring_index(first, ": ", 1)
 
 
-def file_stem(path: Column) -> Column:
-    """Lower-cased base name of a file without its extension."""
-    base = F.regexp_extract(path, r"([^/\\]+)$", 1)
-    return F.lower(F.regexp_replace(base, r"\.[^.]*$", ""))
-
-
 def workbook_source(path: Column) -> Column:
     """Source stem of a workbook file: ``src_x_00012.xlsx`` gives ``src_x``."""
     base = F.regexp_extract(path, r"([^/\\]+)$", 1)
@@ -108,13 +109,3 @@ def trigrams(c: Column) -> Column:
 def typed_null(dtype: T.DataType | str) -> Column:
     return F.lit(None).cast(dtype)
 
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast ``df``'s columns that also exist in ``schema`` to the schema's types."""
-    types = {f.name: f.dataType for f in schema.fields}
-    return df.select(
-        *[
-            (col(f.name).cast(types[f.name]) if f.name in types and f.dataType != types[f.name] else col(f.name)).alias(f.name)
-            for f in df.schema.fields
-        ]
-    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import col, descending_text_key, normalize_name, trigrams
-from ..workspace import shared_root
+from ..workspace import saved, shared_root
 from .ranking import row_number_within
 
 
@@ -38,8 +38,12 @@ def duplicate_groups(df: DataFrame, by: str = "Name") -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, by: str = "Name") -> DataFrame:
-    """Rows whose ``by`` value belongs to a duplicate group."""
-    groups = duplicate_groups(df, by).select(by)
+    """Rows whose ``by`` value belongs to a duplicate group.
+
+    The groups are saved first: with stored rows on that side, Spark can
+    split the join of a value that very many rows hold.
+    """
+    groups = saved(duplicate_groups(df, by).select(by))
     return df.join(groups, on=by, how="left_semi")
 
 
@@ -55,23 +59,31 @@ def rank_order(key: str):
 
 
 def rank_duplicates(df: DataFrame, by: str = "Name", key: str = "AccountNumber") -> DataFrame:
-    """Add ``dup_number``: each row's position within its ``by`` group."""
-    return row_number_within(df, [by], rank_order(key), "dup_number")
+    """Add ``dup_number``: each row's position within its ``by`` group.
+
+    Saved row ids settle ties, so rows that are equal in everything still
+    spread over many tasks.
+    """
+    rows = saved(df.withColumn("_row", F.monotonically_increasing_id()))
+    return row_number_within(rows, [by], [*rank_order(key), F.col("_row")], "dup_number").drop("_row")
 
 
 def flag_duplicates(stg: DataFrame, by: str = "Name", key: str = "AccountNumber") -> DataFrame:
     """Overwrite ``errors`` with ``[rank]`` on every duplicate after the first.
 
     No row is removed and no other column changes; unflagged rows keep their
-    ``errors``.  NULL values of ``by`` are ranked along with the rest, which
-    keeps the plan to one pass, but are never flagged.
+    ``errors``, and NULL values of ``by`` are never flagged.  ``stg`` is
+    computed once and saved; only the ranking columns of rows in duplicate
+    groups are sorted, and the flags come back to the saved rows by row id.
     """
-    ranked = rank_duplicates(stg, by, key)
-    flag = F.when(
-        col(by).isNotNull() & (F.col("dup_number") > 1),
-        F.array(F.col("dup_number").cast("string")),
-    ).otherwise(F.col("errors"))
-    return ranked.select(*[(flag.alias("errors") if c == "errors" else col(c)) for c in stg.columns])
+    rows = saved(stg.withColumn("_row", F.monotonically_increasing_id()))
+    narrow = rows.select("_row", *dict.fromkeys([by, "id", key]))
+    members = saved(duplicate_rows(narrow, by))
+    ranked = row_number_within(members, [by], [*rank_order(key), F.col("_row")], "dup_number")
+    flags = ranked.filter(F.col("dup_number") > 1).select(F.col("_row").alias("_flagged"), "dup_number")
+    joined = rows.join(flags, F.col("_row") == F.col("_flagged"), "left")
+    flag = F.when(F.col("dup_number").isNotNull(), F.array(F.col("dup_number").cast("string"))).otherwise(F.col("errors"))
+    return joined.select(*[(flag.alias("errors") if c == "errors" else col(c)) for c in stg.columns])
 
 
 def duplicate_survivors(stg: DataFrame, by: str = "Name", key: str = "AccountNumber") -> DataFrame:

@@ -9,7 +9,8 @@ plan, so a load is a sequence of saved steps:
 3. the saved outcomes are applied to the staging, written as a new version.
 
 Each run lives in ``runs/<object>/<source>/<n>``.  A run that stopped after
-any step resumes from the next one; a table target recognises a batch it
+any step resumes from the next one; a refused run is closed, so the next run
+chooses a new batch from the repaired staging.  A table target recognises a batch it
 already created and answers with those records, so nothing is made twice.
 """
 
@@ -142,7 +143,9 @@ def load(
     """
     name = staging_name(obj)
     runs = _runs(ws, obj, source)
-    run = runs[-1] if runs and not ws.has_table(_run_name(obj, source, runs[-1], "applied")) else (runs[-1] + 1 if runs else 1)
+    run = runs[-1] if runs else 1
+    if runs and any(ws.has_table(_run_name(obj, source, run, part)) for part in ("applied", "refused")):
+        run += 1
     batch_name = _run_name(obj, source, run, "batch")
     outcome_name = _run_name(obj, source, run, "outcomes")
     applied_name = _run_name(obj, source, run, "applied")
@@ -157,6 +160,9 @@ def load(
     batch = ws.table(batch_name)
     problems = key_problems(batch, key)
     if not problems.isEmpty():
+        refused_name = _run_name(obj, source, run, "refused")
+        ws.write_version(refused_name, problems, step="load_refused")
+        problems = ws.table(refused_name)
         return LoadResult(ws.table(name), run, 0, 0, 0, problems)
 
     if not ws.has_table(outcome_name):

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException, ParseException
 
 from ..functions import TECH_COLUMNS, col
+from ..sources.workbooks import read_workbook_cells, scan_cells
 
 MAPPING_COLUMNS = (
     "target_object",
@@ -36,19 +37,20 @@ class MappingError(ValueError):
     """The mapping cannot be applied; raised before anything is written."""
 
 
-def mapping_problems(mapping: DataFrame) -> DataFrame:
+def mapping_problems(mapping: DataFrame, copies: bool = False) -> DataFrame:
     """One row per mapping row that breaks a rule, with the reason.
 
     Checked are rows with an action: the action is one of copy, default and
     rule; copy has a source column and rule an expression; no field of one
-    object is filled from one source by two different rules (exact copies
-    of a row are one rule); and no field takes the name of a technical
-    staging column.  Runs as one Spark job over the mapping.
+    object is filled from one source by two rows; and no field takes the name
+    of a technical staging column.  With ``copies``, exact copies of a row
+    pass as one rule, which is how staging applies them.  Runs as one Spark job over the mapping.
     """
     active = mapping.filter(F.col("transform_action").isNotNull())
     keys = ["target_object", "source_table", "target_field"]
     w = Window.partitionBy(*keys)
     rule = F.struct("transform_action", "source_column", "default_value", "rule_expression")
+    held = F.size(F.collect_set(rule).over(w)) if copies else F.count(F.lit(1)).over(w)
     reasons = F.array_compact(
         F.array(
             F.when(~F.col("transform_action").isin(*ACTIONS), F.lit("unknown action")),
@@ -60,7 +62,7 @@ def mapping_problems(mapping: DataFrame) -> DataFrame:
                 (F.col("transform_action") == "rule") & F.col("rule_expression").isNull(),
                 F.lit("rule without rule_expression"),
             ),
-            F.when(F.size(F.collect_set(rule).over(w)) > 1, F.lit("field mapped twice")),
+            F.when(held > 1, F.lit("field mapped twice")),
             F.when(
                 F.lower(F.col("target_field")).isin(*TECH_COLUMNS),
                 F.lit("field named like a technical column"),
@@ -73,9 +75,12 @@ def mapping_problems(mapping: DataFrame) -> DataFrame:
     )
 
 
-def validate_mapping(mapping: DataFrame, limit: int = 20) -> None:
-    """Raise :class:`MappingError` naming the offending rows, if there are any."""
-    bad = mapping_problems(mapping).limit(limit).collect()
+def validate_mapping(mapping: DataFrame, copies: bool = False) -> None:
+    """Raise :class:`MappingError` naming every offending row, if there are any.
+
+    The mapping is a sheet written by hand, so all of its rows fit the message.
+    """
+    bad = mapping_problems(mapping, copies).collect()
     if bad:
         lines = "\n".join(
             f"  {r['target_object']}.{r['target_field']} from {r['source_table']}: {r['problem']}"
@@ -85,7 +90,14 @@ def validate_mapping(mapping: DataFrame, limit: int = 20) -> None:
 
 
 def read_mapping(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a mapping sheet, every column as text."""
+    """Read a mapping sheet, every column as text.
+
+    With ``fmt`` ``xlsx`` the path is a workbook, or a folder of them, whose
+    first sheet has the column names in its first row.
+    """
+    if fmt == "xlsx":
+        rows = scan_cells(read_workbook_cells(spark, path), sheet=None, header_row=1)
+        return rows.select(*[F.col("fields").getItem(c).alias(c) for c in MAPPING_COLUMNS])
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
@@ -93,6 +105,18 @@ def read_mapping(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return df.select(*[col(c).cast("string").alias(c) for c in MAPPING_COLUMNS])
 
 
+def coverage(mapping: DataFrame) -> DataFrame:
+    """For each target field the sources and actions that fill it, or one row of NULLs if nothing does.
+
+    A row without an action fills nothing, whatever operands it still carries.
+    """
+    field = ["target_object", "target_field"]
+    filled = F.col("transform_action").isNotNull()
+    pair = F.struct("source_table", "transform_action")
+    per_field = mapping.groupBy(*field).agg(F.collect_set(F.when(filled, pair)).alias("by"))
+    return per_field.select(*field, F.inline_outer("by"))
+
+
 def active_rules(mapping: DataFrame, obj: str, source: str) -> DataFrame:
     """Mapping rows with an action for this object and source, compared exactly."""
     return mapping.filter(

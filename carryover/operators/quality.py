@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import col
+from ..functions import JSON_EXACT, col
 
 
 def target_key_conflicts(tgt: DataFrame, key: str = "AccountNumber") -> DataFrame:
@@ -72,19 +72,10 @@ def spell_overlaps(spells: DataFrame) -> DataFrame:
     s = spells.distinct().filter(F.col("begin_date").isNotNull()).withColumn(
         "_ord", F.struct("begin_date", "operator_id", "end_date", *rest)
     )
-    last_year = s.agg(F.max(F.year("begin_date"))).first()[0]
-    if last_year is None:
-        return s.select(
-            "mine_id",
-            F.col("operator_id").alias("operator_a"),
-            F.col("begin_date").alias("begin_a"),
-            F.col("end_date").alias("end_a"),
-            F.col("operator_id").alias("operator_b"),
-            F.col("begin_date").alias("begin_b"),
-            F.col("end_date").alias("end_b"),
-        ).limit(0)
-    end_year = F.least(F.coalesce(F.year("end_date"), F.lit(last_year)), F.lit(last_year))
-    a = s.select(
+    # No later spell begins at a mine after its last begin year, so an open one need not reach further.
+    last = s.groupBy(F.col("mine_id").alias("_mine")).agg(F.max(F.year("begin_date")).alias("_last_year"))
+    end_year = F.least(F.year("end_date"), F.col("_last_year"))
+    a = s.join(last, F.col("mine_id") == F.col("_mine")).select(
         "mine_id",
         F.explode(F.sequence(F.year("begin_date"), F.greatest(end_year, F.year("begin_date")))).alias("_year"),
         F.col("operator_id").alias("operator_a"),
@@ -172,7 +163,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     decide each key's change without joining the snapshots.
     """
     def tagged(df: DataFrame, side: str) -> DataFrame:
-        fp = F.sha2(F.to_json(F.struct(*[col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+        fp = F.sha2(F.to_json(F.struct(*[col(c) for c in df.columns]), JSON_EXACT), 256)
         return df.select(col(key).alias("_key"), fp.alias("_fp"), F.lit(side).alias("_side")).distinct()
 
     rows = tagged(old, "old").unionByName(tagged(new, "new"))

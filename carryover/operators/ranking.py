@@ -4,54 +4,21 @@
 task.  Migration data has hot groups (one placeholder name can carry a tenth
 of all rows), so the plain window would put that tenth in one task.
 
-Here every row gets a bucket from its full sort key ``(g, o)``: a narrow
-range pass over the keys picks at most one lower bound per partition, and
-these bounds, few by construction, are collected and compiled into a binary
-search expression.  A hot group is thereby spread over many contiguous
-buckets, and since the bucket is a pure function of the row, every branch of
-the plan and every retried task computes the same one.  The rows are
-shuffled once, by bucket, and a window numbers the rows of each group within
-its bucket.  A group that began in earlier buckets then needs the number of
-its rows there added.  Only the first group of a bucket can have started
-earlier, so those offsets form a table with at most one row per bucket,
-small enough to broadcast.
+Here Spark range-partitions the rows by their full sort key ``(g, o)``, which
+spreads a hot group over neighbouring partitions, and the result is saved so
+that each row's partition is fixed.  A window numbers the rows of each group
+within its partition.  A group that began in earlier partitions then needs
+the number of its rows there added.  Only the first group of a partition can
+have started earlier, so those offsets form a table with at most one row per
+partition, small enough to broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-def _struct_literal(value, schema: T.StructType) -> Column:
-    return F.struct(*[F.lit(value[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _bucket_of(key: Column, bounds: list, schema: T.StructType, lo: int, hi: int) -> Column:
-    """The number of ``bounds`` (sorted) that are <= ``key``, by binary search."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(
-        key < _struct_literal(bounds[mid], schema), _bucket_of(key, bounds, schema, lo, mid)
-    ).otherwise(_bucket_of(key, bounds, schema, mid + 1, hi))
-
-
-def key_bounds(keys: DataFrame, n: int) -> list:
-    """Lower bounds splitting the single struct column ``_key`` into about ``n`` equal ranges.
-
-    The least key of each range partition but the first; at most ``n - 1``
-    values, whatever the size of the data.
-    """
-    firsts = (
-        keys.repartitionByRange(n, "_key")
-        .groupBy(F.spark_partition_id().alias("_p"))
-        .agg(F.min("_key").alias("_lo"))
-        .orderBy("_p")
-        .collect()
-    )
-    return [r["_lo"] for r in firsts[1:]]
+from ..workspace import saved
 
 
 def row_number_within(
@@ -67,37 +34,31 @@ def row_number_within(
     one after another with NULLs first; state other orders through the
     columns themselves (a NULL flag, a descending text key).  Rows tied on
     the whole order get distinct numbers in an unspecified order, as with
-    ``row_number``.
+    ``row_number``, but stay together in one task; end ``order`` with a
+    column that tells them apart if many can tie.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(
         *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
         *[c.alias(f"_o{i}") for i, c in enumerate(order)],
     )
-    keyed = df.withColumn("_key", key)
-    schema = keyed.schema["_key"].dataType
-    bounds = key_bounds(keyed.select("_key"), n)
-    keyed = keyed.withColumn("_part", _bucket_of(F.col("_key"), bounds, schema, 0, len(bounds)))
-
-    spread = keyed.repartitionByRange(len(bounds) + 1, "_part")
-    local_w = Window.partitionBy("_part", *group).orderBy("_key")
-    local = spread.withColumn("_local", F.row_number().over(local_w))
+    spread = saved(
+        df.withColumn("_key", key).repartitionByRange(n, "_key").withColumn("_part", F.spark_partition_id())
+    )
+    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy("_key")))
 
-    counts = keyed.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        counts.withColumn("_offset", F.sum("_n").over(before))
+        spread.groupBy("_part", *group)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.sum("_n").over(before))
         .filter(F.col("_offset") > 0)
-        .select("_part", *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group)], "_offset")
+        .select(F.col("_part").alias("_op"), *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group)], "_offset")
     )
-    # At most one group per bucket (its first) can have an offset, so this
-    # table has no more rows than there are buckets.
-    on = [local["_part"] == offsets["_part"]] + [
-        local[g].eqNullSafe(offsets[f"_og{i}"]) for i, g in enumerate(group)
-    ]
+    # At most one group per partition (its first) can have an offset, so this
+    # table has no more rows than there are partitions.
+    on = [F.col("_part") == F.col("_op")] + [F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(group)]
     joined = local.join(F.broadcast(offsets), on=on, how="left")
     return joined.select(
-        *[local[c] for c in df.columns],
-        (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias(name),
+        *df.columns, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias(name)
     )

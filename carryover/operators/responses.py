@@ -8,7 +8,7 @@ are one response), then groups by key or run with partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import descending_text_key, error_class
@@ -93,6 +93,15 @@ def failure_reasons(log: DataFrame) -> DataFrame:
     )
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds with microseconds between two times without a zone, whatever the session's zone."""
+
+    def in_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
+
+    return F.datediff(end, start).cast("bigint") * 86_400 + in_day(end) - in_day(start)
+
+
 def late_responses(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Responses answered more than ``threshold_seconds`` after sending.
 
@@ -102,9 +111,9 @@ def late_responses(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     response with one join on ``run_id``.
     """
     r = distinct_responses(log)
-    delay = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))
-    late = r.filter(delay > F.lit(threshold_seconds * 1_000_000)).withColumn(
-        "delay_seconds", F.floor(delay / F.lit(1_000_000)).cast("bigint")
+    delay = seconds_between(F.col("sent_at"), F.col("received_at"))
+    late = r.filter(delay > F.lit(threshold_seconds)).withColumn(
+        "delay_seconds", F.floor(delay).cast("bigint")
     )
     first_rx = r.groupBy("run_id").agg(F.min("received_at").alias("first_rx"))
     later = Window.orderBy(F.col("run_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -144,9 +153,7 @@ def latency_quantiles(log: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10000
     the exact one.
     """
     r = distinct_responses(log)
-    lat = (
-        F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("sent_at").cast("timestamp"))
-    ) / F.lit(1_000_000.0)
+    lat = seconds_between(F.col("sent_at"), F.col("received_at")).cast("double")
     qarr = F.array(*[F.lit(q) for q in qs])
     est = r.select(lat.alias("latency")).agg(F.percentile_approx("latency", qarr, accuracy).alias("v"))
     return est.select(

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import TECH_COLUMNS, col, typed_null
+from ..workspace import saved
 from .duplicates import flag_duplicates
 from .mapping import apply_mapping, validate_mapping
 
@@ -53,9 +54,10 @@ def target_ids(tgt: DataFrame, key: str, id_col: str = "Id") -> DataFrame:
 
     Two records can hold one key; taking the greatest id keeps one staged
     row per staged row.  The aggregate is partial on the map side, so a
-    repeated key costs nothing extra in the shuffle.
+    repeated key costs nothing extra in the shuffle.  The result is saved, so
+    that Spark can split the join of a key that very many staged rows hold.
     """
-    return (
+    return saved(
         tgt.filter(col(key).isNotNull())
         .groupBy(col(key).alias("_match_key"))
         .agg(F.max(col(id_col)).alias("_target_id"))
@@ -172,7 +174,8 @@ def stage(
     re-read from the written version.
     """
     mapping = ws.table("mapping") if mapping is None else mapping
-    validate_mapping(mapping.filter((F.col("target_object") == obj) & (F.col("source_table") == source)))
+    own = (F.col("target_object") == obj) & (F.col("source_table") == source)
+    validate_mapping(mapping.filter(own), copies=True)
     src = ws.table(source) if src is None else src
     if tgt is None and ws.has_table(f"tgt_{obj.lower()}"):
         tgt = ws.table(f"tgt_{obj.lower()}")

@@ -84,6 +84,11 @@ def mapping_load(spark: SparkSession, tables: str) -> DataFrame:
     return ws.table("mapping")
 
 
+def mapping_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per target field the sources that fill it and how; NULLs if none does."""
+    return mapping.coverage(_mapping(spark, tables))
+
+
 def mapping_rule_check(spark: SparkSession, tables: str) -> DataFrame:
     """Whether every rule of the mapping evaluates against its source's columns."""
     srcs = {name: read_table(spark, tables, name) for name in SOURCES}
@@ -93,7 +98,9 @@ def mapping_rule_check(spark: SparkSession, tables: str) -> DataFrame:
 # -- staging ----------------------------------------------------------------
 def _workspace_with_inputs(spark, tables) -> Workspace:
     ws = Workspace.create(spark)
-    ws.replace("mapping", _mapping(spark, tables), step="mapping_load")
+    m = _mapping(spark, tables)
+    mapping.validate_mapping(m, copies=True)
+    ws.replace("mapping", m, step="mapping_load")
     return ws
 
 
@@ -199,6 +206,14 @@ def similar_name_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return dup.similar_name_pairs(names, 0.8)
 
 
+def similar_operator_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of normalized operator names with similar trigram sets."""
+    from ..functions import normalize_name
+
+    spellings = read_table(spark, tables, OPERATORS).select("operator_name").distinct()
+    return dup.similar_name_pairs(spellings.select(normalize_name(F.col("operator_name")).alias("name")), 0.8)
+
+
 def repeated_source_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Exact repeated rows per source table."""
     out = None
@@ -228,8 +243,10 @@ def load_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_payload(spark: SparkSession, tables: str) -> DataFrame:
-    """The records to send: mapped fields of every eligible row."""
-    return loading.payload(load_eligible(spark, tables))
+    """The records to send: mapped fields of every eligible row, also saved as JSON with explicit nulls."""
+    rows = load_eligible(spark, tables)
+    Workspace.create(spark).write_version("payload", loading.payload_json(rows), step="load_payload")
+    return loading.payload(rows)
 
 
 def _table_target(ws, spark, tables) -> TableTarget:

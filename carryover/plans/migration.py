@@ -6,7 +6,9 @@ snapshot the target again and export the post-load report.  Each finished
 step saves the audit rows of its writes in the workspace; running
 :func:`migrate` again after a stop skips the finished steps and continues
 with the next one.  A load whose eligible keys are NULL or repeated stops
-the sequence before anything is sent.
+the sequence before anything is sent; the next call starts a new sequence,
+from the sources as they are then.  Calling again after the last step does
+nothing, so a retried job is safe, unless ``again`` asks for a new migration.
 """
 
 from __future__ import annotations
@@ -20,13 +22,16 @@ from ..sources.targets import snapshot_target
 from ..workspace import AUDIT_SCHEMA
 
 
-def _done(ws, n: int, step: str) -> str:
-    return f"cycle/{n:02d}_{step}"
+def _current(ws, again: bool) -> str:
+    """The folder of the sequence to go on with, or of a new one if the last was refused or is to be repeated."""
+    past = sorted(int(d) for d in ws.fs.list_dirs(ws.table_dir("cycle")) if d.isdigit())
+    last = past[-1] if past else 1
+    over = ws.has_table(f"cycle/{last:06d}/refused") or again and ws.has_table(f"cycle/{last:06d}/finished")
+    return f"cycle/{last + bool(over):06d}"
 
 
-def _run_step(ws, n: int, step: str, work) -> bool:
-    """Run ``work`` unless step ``n`` finished before; save its audit rows."""
-    name = _done(ws, n, step)
+def _run_step(ws, name: str, step: str, work) -> bool:
+    """Run ``work`` unless the step finished before; save its audit rows under ``name``."""
     if ws.has_table(name):
         return True
     start = len(ws.audit)
@@ -50,6 +55,7 @@ def migrate(
     source_glob: str = "src*",
     dup_by: str | None = "Name",
     mapping_format: str = "parquet",
+    again: bool = False,
 ) -> DataFrame:
     """Run (or resume) the migration; one output row per audited write.
 
@@ -89,15 +95,19 @@ def migrate(
         ("target_snapshot_after_load", lambda: snapshot_target(ws, target.read, [obj])),
         ("postload_report", postload),
     ]
-    for n, (step, work) in enumerate(steps, start=1):
-        if not _run_step(ws, n, step, work):
+    cycle, ending = _current(ws, again), "finished"
+    names = [f"{cycle}/{n:02d}_{step}" for n, (step, _) in enumerate(steps, start=1)]
+    for name, (step, work) in zip(names, steps):
+        if not _run_step(ws, name, step, work):
+            ending = "refused"
             break
     out = None
-    for n, (step, _) in enumerate(steps, start=1):
-        name = _done(ws, n, step)
+    for n, name in enumerate(names):
         if ws.has_table(name):
             t = ws.table(name).withColumn("_n", F.lit(n))
             out = t if out is None else out.unionByName(t)
+    if not ws.has_table(f"{cycle}/{ending}"):
+        ws.write_version(f"{cycle}/{ending}", ws.spark.range(1), step="cycle")
     if out is None:
         return ws.spark.createDataFrame([], AUDIT_SCHEMA)
     return out.orderBy("_n").drop("_n")

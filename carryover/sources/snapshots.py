@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import col
+from .workbooks import ingest_workbooks, read_workbook_cells
 
 
 def source_files(ws, path: str, glob: str = "src*") -> list[tuple[str, str]]:
@@ -42,7 +43,13 @@ def snapshot_sources(
     Column names (spaces and case included), types and repeated rows are
     kept.  An empty source writes an empty table with its schema, or with
     ``skip_empty`` leaves the previous snapshot and reports nothing.
+
+    With ``fmt`` ``xlsx`` the sources are workbooks, in subfolders too: all
+    files of one stem make up one table, typed from all of their values.
     """
+    if fmt == "xlsx":
+        cells = read_workbook_cells(ws.spark, path, f"{glob.removesuffix('.xlsx')}.xlsx")
+        return ingest_workbooks(ws, cells).select(F.col("source").alias("table_name"), "row_count")
     rows = []
     for name, file in source_files(ws, path, glob):
         df = ws.spark.read.format(fmt).options(**(options or {})).load(file)
@@ -52,15 +59,19 @@ def snapshot_sources(
     return ws.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def merge_snapshot(previous: DataFrame, changes: DataFrame, key: str = "Id") -> DataFrame:
+def merge_snapshot(
+    previous: DataFrame, changes: DataFrame, key: str = "Id", modified: str = "LastModifiedDate"
+) -> DataFrame:
     """Merge changed records into a snapshot by ``key``.
 
     A change replaces the snapshot row with its key entirely; a change with a
-    new key is inserted; rows without a change stay.  Changes must hold one
-    row per key (a record's latest state); repeats are collapsed by taking
-    the greatest row.  Merging the same changes again gives the same result.
+    new key is inserted; rows without a change stay.  Of several changes of
+    one record the latest by ``modified`` counts, if there is such a column,
+    then the greatest row.  Merging the same changes again gives the same result.
     """
-    latest = changes.groupBy(col(key).alias("_k")).agg(F.max(F.struct(*[col(c) for c in changes.columns])).alias("_r"))
+    row = F.struct(*[col(c) for c in changes.columns])
+    order = F.struct(*[col(c) for c in changes.columns if c == modified], *[col(c) for c in changes.columns])
+    latest = changes.groupBy(col(key).alias("_k")).agg(F.max_by(row, order).alias("_r"))
     latest = latest.select("_r.*")
     kept = previous.join(latest.select(col(key).alias("_k")), col(key) == F.col("_k"), "left_anti")
     return kept.unionByName(latest.select(*[col(c) for c in previous.columns]))

@@ -6,8 +6,9 @@ Two kinds of target are supported.
   shared filesystem.  Creating records appends one part per load run; the
   part is named by the run, so a retried run finds its part already written
   and answers with the records made the first time instead of making them
-  again.  Ids are derived from the run and the business key, so a rerun of
-  the same Spark task gives the same ids.
+  again.  Ids are derived from the run and the record's number in the saved
+  payload, so a rerun of the same Spark task gives the same ids and records
+  that share a business key, or have none, still get ids of their own.
 
 * :class:`ClientTarget` wraps a caller-supplied client for a remote record
   store.  Records are sent from executors, one client per partition, many
@@ -20,8 +21,10 @@ sent, ``id``, ``success`` and ``errors``.
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import col
-from ..workspace import Workspace
+from ..workspace import Workspace, saved
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -46,13 +49,13 @@ OUTCOME_SCHEMA = T.StructType(
 ID_PREFIX = "001L"
 
 
-def derived_id(token: str, key) -> "F.Column":
-    """An 18-character id from a run token and a business key.
+def derived_id(token: str, number) -> "F.Column":
+    """An 18-character id from a run token and a record's number in that run.
 
     The first 64 bits of SHA-256 written in base 32 give 14 characters after
-    the 4-character prefix.  The same run and key always give the same id.
+    the 4-character prefix.  The same run and number always give the same id.
     """
-    digest = F.sha2(F.concat_ws("\u0001", F.lit(token), key), 256)
+    digest = F.sha2(F.concat_ws("\u0001", F.lit(token), number.cast("string")), 256)
     body = F.lpad(F.conv(F.substring(digest, 1, 16), 16, 32), 14, "0")
     return F.concat(F.lit(ID_PREFIX), F.upper(body))
 
@@ -93,7 +96,8 @@ class TableTarget:
         name = self._name(obj, f"run-{token_slug(token)}")
         if not self.ws.has_table(name):
             existing = self.read(obj)
-            self.ws.write_version(name, self._as_records(obj, records, key, token, existing), step="target_create")
+            numbered = saved(records.withColumn("_number", F.monotonically_increasing_id()))
+            self.ws.write_version(name, self._as_records(obj, numbered, token, existing), step="target_create")
         made = self.ws.table(name)
         return made.select(
             col(key).alias("key_value"),
@@ -102,9 +106,9 @@ class TableTarget:
             F.array().cast("array<string>").alias("errors"),
         )
 
-    def _as_records(self, obj, records, key, token, existing) -> DataFrame:
+    def _as_records(self, obj, records, token, existing) -> DataFrame:
         now = F.localtimestamp()
-        new_id = derived_id(token, col(key))
+        new_id = derived_id(token, F.col("_number"))
         fields = {
             "Id": new_id,
             "IsDeleted": F.lit(False),
@@ -116,7 +120,8 @@ class TableTarget:
             ),
         }
         if existing is None:
-            return records.select(F.col("*"), *[c.alias(n) for n, c in fields.items() if n not in records.columns])
+            kept = [c for c in records.columns if c != "_number"]
+            return records.select(*map(col, kept), *[c.alias(n) for n, c in fields.items() if n not in kept])
         out = []
         for f in existing.schema.fields:
             if f.name in fields:
@@ -140,6 +145,18 @@ class RecordClient(Protocol):
         """Create one record; answer ``{'id': ..., 'success': ..., 'errors': [...]}``."""
         ...
 
+    def schema(self, obj: str) -> str | None:
+        """The object's fields as ``name type, ...`` in Spark's notation; None if the object holds no records."""
+        ...
+
+    def pages(self, obj: str) -> list[str]:
+        """Names of the parts in which the object's records can be read, such as cursors or id ranges."""
+        ...
+
+    def read(self, obj: str, page: str) -> Iterable[dict]:
+        """All records of one part, deleted ones included; times as ISO text."""
+        ...
+
 
 class ClientTarget:
     """A remote record store reached through clients made on executors.
@@ -162,6 +179,26 @@ class ClientTarget:
         self.partitions = partitions
         self.per_second = per_second
 
+    def read(self, obj: str) -> DataFrame | None:
+        """Every record of ``obj``, its pages read on executors by as many clients at once; None if it has none."""
+        client, make_client = self.make_client(), self.make_client
+        schema = client.schema(obj)
+        if schema is None:
+            return None
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = None
+            for batch in batches:
+                for page in batch.column("page").to_pylist():
+                    own = own or make_client()
+                    records = iter(own.read(obj, page))
+                    while part := [json.dumps(r, default=str) for r in islice(records, 1000)]:
+                        yield pa.RecordBatch.from_arrays([pa.array(part, pa.string())], names=["record"])
+
+        spark = SparkSession.active()
+        pages = spark.createDataFrame([(p,) for p in client.pages(obj)], "page string").repartition(self.partitions)
+        return pages.mapInArrow(fetch, "record string").select(F.from_json("record", schema).alias("r")).select("r.*")
+
     def create(self, obj: str, records: DataFrame, key: str, token: str) -> DataFrame:
         make_client = self.make_client
         per_second = self.per_second
@@ -229,7 +266,3 @@ def snapshot_target(
         rows.append((obj, name, int(written or 0)))
     return spark.createDataFrame(rows, "object string, table_name string, row_count bigint")
 
-
-def table_reader(spark: SparkSession, tables: dict[str, DataFrame]) -> Callable[[str], DataFrame | None]:
-    """A ``read_object`` over DataFrames named by object."""
-    return lambda obj: tables.get(obj)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import workbook_source
+from ..workspace import saved
 
 CELLS_SCHEMA = T.StructType(
     [
@@ -113,7 +114,7 @@ def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
     """Decode every matching workbook under ``path`` into cells, on executors.
 
     Each file is read whole by one task and never split.  ``file_name`` is
-    the file's base name; only the first sheet of each workbook is read.
+    the file's full path, as folders can hold files of the same name; only the first sheet of each workbook is read.
     """
     files = (
         spark.read.format("binaryFile")
@@ -133,9 +134,8 @@ def decode_files(files: DataFrame) -> DataFrame:
             names, sheets, numbers, cells = [], [], [], []
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 sheet, rows = decode_first_sheet(content)
-                base = path.rsplit("/", 1)[-1]
                 for n, values in rows:
-                    names.append(base)
+                    names.append(path)
                     sheets.append(sheet)
                     numbers.append(n)
                     cells.append(values)
@@ -160,7 +160,8 @@ def scan_cells(cells: DataFrame, sheet: str | None = "Sheet1", header_row: int =
     Only ``sheet`` is read (None: every sheet).  The header is row
     ``header_row``; a repeated header name keeps its leftmost cell.  Rows
     before and at the header and blank rows are skipped.  Cell text is kept
-    exactly; a missing or empty cell is NULL.  The header is joined to the
+    exactly; a missing or empty cell is NULL.  ``file_name`` is returned
+    without its folder.  The header is joined to the
     data rows by file; with one header row per file that side is small and
     adaptive execution broadcasts it.
     """
@@ -182,7 +183,7 @@ def scan_cells(cells: DataFrame, sheet: str | None = "Sheet1", header_row: int =
     )
     return joined.select(
         workbook_source(F.col("file_name")).alias("source"),
-        "file_name",
+        F.substring_index("file_name", "/", -1).alias("file_name"),
         "row_number",
         F.map_from_entries(entries).alias("fields"),
     )
@@ -201,9 +202,9 @@ def header_fields(cells: DataFrame, sheet: str | None = "Sheet1", header_row: in
     )
 
 
-BIGINT_TEXT = r"^-?(0|[1-9][0-9]*)$"
-DOUBLE_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+BIGINT_TEXT = r"^(0|-?[1-9][0-9]*)\z"
+DOUBLE_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _fits(kind: str, v):
@@ -266,16 +267,21 @@ def ingest_workbooks(ws, cells: DataFrame) -> DataFrame:
 
     Types are inferred over every row of a source, not a sample.  The small
     table of inferred types is brought to the driver to build each source's
-    projection; the rows themselves stay on the cluster.
+    projection; the rows themselves stay on the cluster.  The cells are saved
+    first, so each workbook is decoded once.
     """
-    scanned = scan_cells(cells)
+    cells = saved(cells)
+    scanned = saved(scan_cells(cells))
     types = infer_types(scanned, header_fields(cells)).collect()
     by_source: dict[str, list[tuple[int, str, str]]] = {}
     for r in types:
         by_source.setdefault(r["source"], []).append((r["position"], r["column_name"], r["column_type"]))
     files = dict(
         (r["source"], r["files"])
-        for r in scanned.groupBy("source").agg(F.countDistinct("file_name").alias("files")).collect()
+        for r in cells.filter((F.col("sheet_name") == "Sheet1") & (F.col("row_number") > HEADER_ROW) & (F.size("cells") > 0))
+        .groupBy(workbook_source(F.col("file_name")).alias("source"))
+        .agg(F.countDistinct("file_name").alias("files"))
+        .collect()
     )
     out = []
     for source, fields in sorted(by_source.items()):

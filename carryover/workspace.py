@@ -14,6 +14,7 @@ the audit count comes from the write itself rather than a second scan.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -25,6 +26,16 @@ from pyspark.sql import types as T
 
 from .functions import quote
 
+# How exports write text, so that blanks, empty text, NULL and line breaks all
+# come back.  Text that is exactly \\N reads as NULL.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+    "emptyValue": '""',
+}
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -38,8 +49,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names as its checkpoint directory.
 
     On a cluster ``spark.checkpoint.dir`` points at storage every executor
-    can reach.  Only when it is unset (a local session, as in tests) is a
-    fresh local folder made and installed as the checkpoint directory.
+    can reach.  Only in a local session, as in tests, may it be unset: a
+    fresh local folder is then made and installed as the checkpoint
+    directory.  On a cluster each executor would write to its own disk, so
+    an unset folder is an error there.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None)
@@ -49,12 +62,24 @@ def shared_root(spark: SparkSession) -> str:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         if current.isDefined():
             return current.get()
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="carryover-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder.
+
+    This cuts the plan: later steps read the files, so a lost executor costs
+    a re-read and not a recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 class _FS:
     """Thin access to the Hadoop filesystem that holds the workspace."""
 
@@ -141,13 +166,15 @@ class Workspace:
             raise KeyError(f"no complete version of table {name!r} in {self.root}")
         return self.spark.read.parquet(path)
 
-    def write_version(self, name: str, df: DataFrame, step: str | None = None) -> int:
+    def write_version(
+        self, name: str, df: DataFrame, step: str | None = None, partition_by: tuple[str, ...] = ()
+    ) -> int:
         """Write ``df`` as the next version of ``name`` and return its row count."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.table_dir(name)}/v{nxt:08d}"
         counted, obs = count_rows(df)
-        counted.write.mode("errorifexists").parquet(path)
+        counted.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         rows = int(obs.get["rows"])
         self.audit.append((step or "write", name, rows))
         return rows
@@ -190,7 +217,7 @@ class Workspace:
         counted, obs = count_rows(out)
         writer = counted.write.mode("errorifexists").format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_OPTIONS)
         writer.save(path)
         rows = int(obs.get["rows"])
         self.audit.append(("export", name, rows))
@@ -205,6 +232,11 @@ class Workspace:
                 return f"{base}/{d}"
         return None
 
+    def exported(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """The rows of the current CSV export of ``name``, unchanged."""
+        options = {**CSV_OPTIONS, "emptyValue": "", "multiLine": True}
+        return self.spark.read.schema(schema).options(**options).csv(self.export_path(name))
+
     # -- reports ----------------------------------------------------------
     def register_report(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Register a report that is rebuilt over the current tables on each use."""

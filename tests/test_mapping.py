@@ -90,7 +90,9 @@ def test_rule_sees_source_qualified_names(spark):
 def test_an_exact_copy_of_a_mapping_row_is_one_rule(spark):
     copy = ("Account", "Name", "src_c", "copy", "name", None, None)
     m = _mapping(spark, extra=[copy])
-    mapping.validate_mapping(m)
+    mapping.validate_mapping(m, copies=True)
+    with pytest.raises(mapping.MappingError):
+        mapping.validate_mapping(m)  # the control table itself must not repeat a rule
     src = spark.createDataFrame([("073", "Acme")], "`contractor id` string, name string")
     out = mapping.apply_mapping(src, m, "Account", "src_c")
     assert out.columns == ["AccountNumber", "Name", "Type", "source_table"]
