@@ -206,3 +206,14 @@ def test_repeated_rows_count_exact_copies_with_nulls_equal(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("a", 1), ("b", 2), ("b", 2), ("b", 2)], "k string, v int")
     r = dup.repeated_rows(df, "t").collect()[0].asDict()
     assert r == {"table_name": "t", "row_count": 6, "distinct_rows": 3, "repeated_rows": 3}
+
+
+def test_a_group_of_equal_rows_is_spread_and_ranked_once(spark):
+    rows = [("same", "K", None, "s", None, None)] * 4000 + [("other", "K", None, "s", None, ["old"])]
+    stg = spark.createDataFrame(rows, "Name string, AccountNumber string, id string, source_table string, success boolean, errors array<string>")
+    flagged = dup.flag_duplicates(stg).collect()
+    ranks = sorted(int(r.errors[0]) for r in flagged if r.Name == "same" and r.errors)
+    assert ranks == list(range(2, 4001))
+    assert [r.errors for r in flagged if r.Name == "other"] == [["old"]]
+    ranked = dup.rank_duplicates(stg)
+    assert ranked.select(F.spark_partition_id()).distinct().count() > 1

@@ -75,3 +75,18 @@ def test_latency_quantiles_are_observed_latencies(spark):
     got = {r["q"]: r["latency_seconds"] for r in responses.latency_quantiles(df).collect()}
     assert set(got) == {0.5, 0.9, 0.99}
     assert got[0.5] == 2.0 and got[0.99] == 2 * 86400.0
+
+
+def test_delays_ignore_the_session_zone(spark):
+    """A hundred minutes across the hour that clocks skip in March stay a hundred minutes."""
+    log = spark.sql(
+        "SELECT 1L run_id, 'Account' object, 's' source_table, 'k' key_value, timestamp_ntz'2024-03-10 01:30:00' sent_at, "
+        "timestamp_ntz'2024-03-10 03:10:00.5' received_at, 'R' id, true success, array('') errors"
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert [r["delay_seconds"] for r in responses.late_responses(log).collect()] == [6000]
+        assert {r["latency_seconds"] for r in responses.latency_quantiles(log).collect()} == {6000.5}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

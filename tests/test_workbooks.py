@@ -5,7 +5,11 @@ from __future__ import annotations
 import zipfile
 from xml.sax.saxutils import escape
 
-from carryover.sources import workbooks
+from pyspark.sql import functions as F
+
+from carryover.operators import mapping
+from carryover.sources import snapshots, workbooks
+from carryover.workspace import Workspace
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -97,3 +101,25 @@ def test_infer_types_over_all_values(spark):
         "mixed": (6, "string"),
         "empty": (7, "string"),
     }
+
+
+def test_workbooks_of_the_same_name_are_snapshotted_apart(spark, tmp_path):
+    """Two folders hold a file of one name with different headers; a mapping workbook has its header on top."""
+    for folder, header, row in (("a", ["code", "n"], ["073", "5"]), ("b", ["n", "code"], ["-7", "12"])):
+        (tmp_path / folder).mkdir()
+        _write_xlsx(tmp_path / folder / "src_x_00001.xlsx", [["Title"], [], header, row])
+    ws = Workspace.create(spark)
+    assert [tuple(r) for r in snapshots.snapshot_sources(ws, str(tmp_path), fmt="xlsx").collect()] == [("src_x", 2)]
+    table = ws.table("src_x")
+    assert dict(table.dtypes) == {"code": "string", "n": "bigint"}
+    assert sorted((r.code, r.n) for r in table.collect()) == [("073", 5), ("12", -7)]
+    sheet = [list(mapping.MAPPING_COLUMNS), ["Account", "Name", "src_x", "copy", "code"]]
+    _write_xlsx(tmp_path / "map.xlsx", sheet)
+    rules = mapping.read_mapping(spark, f"{tmp_path}/map.xlsx", "xlsx")
+    assert [tuple(r) for r in rules.collect()] == [("Account", "Name", "src_x", "copy", "code", None, None)]
+
+
+def test_numbers_are_only_what_reads_back_the_same(spark):
+    values = spark.createDataFrame([("12",), ("-12",), ("0",), ("-0",), ("012",), ("12\n",), ("",)], "v string")
+    fits = {r.v: r.ok for r in values.select("v", workbooks._fits("bigint", F.col("v")).alias("ok")).collect()}
+    assert fits == {"12": True, "-12": True, "0": True, "-0": False, "012": False, "12\n": False, "": False}
