@@ -44,7 +44,8 @@ def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mixture that favours small sources."""
-    return mixing.mix(table(spark, folder, "documents")).select(
+    # The schedule needs no text, so none is shuffled.
+    return mixing.mix(table(spark, folder, "documents").select("doc_id", "source")).select(
         "row.doc_id", "source", "block", "slot", "place", "all_sources"
     )
 
