@@ -9,22 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..workspace import shared_root
-
 #: ASCII white space, as a Java and Python character class.
 SPACE = r"[\x20\x09-\x0D]"
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The same rows, written to the cluster's shared checkpoint folder.
-
-    This cuts the plan: later steps read the files, so a lost executor costs
-    a re-read and not a recomputation.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
