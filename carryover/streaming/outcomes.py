@@ -110,7 +110,7 @@ class OutcomeTable:
         touched = [r[0] for r in ws.table(part).select("_bucket").distinct().collect()]
         if touched:
             history = self.history().filter(F.col("_bucket").isin(touched)).drop("_fp", "_bucket")
-            renewed = final_outcomes(history).withColumn("_bucket", bucket)
+            renewed = final_outcomes(history).withColumn("_bucket", bucket).repartition("_bucket")
             ws.write_version(outcomes, renewed, step="response_outcomes", partition_by=("_bucket",))
         written_by |= dict.fromkeys(touched, batch_id)
         state = ws.spark.createDataFrame(list(written_by.items()), "bucket int, batch bigint")
