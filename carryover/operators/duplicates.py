@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ..functions import col, descending_text_key, normalize_name, trigrams
 from ..workspace import saved, shared_root
+from .components import components
 from .ranking import row_number_within
 
 
@@ -116,23 +117,30 @@ def duplicate_survivors(stg: DataFrame, by: str = "Name", key: str = "AccountNum
     )
 
 
-def normalized_duplicate_groups(names: DataFrame) -> DataFrame:
-    """Names equal after Unicode NFC, case folding and white-space collapsing.
+def normalized_spellings(names: DataFrame) -> DataFrame:
+    """Every ``name`` and ``source`` once, with its row count ``n`` and ``norm_name``.
 
-    ``names`` has columns ``name`` and ``source``.  One row per normalized
-    name shared by two or more rows, with row, spelling and source counts.
-    A first aggregate by ``(name, source)`` shrinks a hot name to one row
-    per partition before any shuffle, and the normalisation, which runs in
-    Python, then sees each spelling once instead of every row.
+    The aggregate shrinks a hot name to one row per partition before any
+    shuffle, and the normalisation, which runs in Python, then sees each
+    spelling once instead of every row.  NULLs are left out.
     """
-    per_spelling = (
+    return (
         names.filter(F.col("name").isNotNull())
         .groupBy("name", "source")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("norm_name", normalize_name(F.col("name")))
     )
+
+
+def normalized_duplicate_groups(names: DataFrame) -> DataFrame:
+    """Names equal after Unicode NFC, case folding and white-space collapsing.
+
+    ``names`` has columns ``name`` and ``source``.  One row per normalized
+    name shared by two or more rows, with row, spelling and source counts.
+    """
     return (
-        per_spelling.groupBy("norm_name")
+        normalized_spellings(names)
+        .groupBy("norm_name")
         .agg(
             F.sum("n").alias("name_rows"),
             F.countDistinct("name").alias("spellings"),
@@ -311,6 +319,26 @@ def similar_name_pairs(
     )
 
 
+def company_clusters(names: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Normalized names grouped into likely companies.
+
+    ``names`` has columns ``name`` and ``source``.  Names are linked by
+    :func:`similar_name_pairs`; a company is all that links connect, directly
+    or through other names, and is called by its least name.  Returns
+    ``norm_name, company, name_rows``.
+    """
+    counted = normalized_spellings(names).groupBy("norm_name").agg(F.sum("n").alias("name_rows"))
+    # Saved rows keep their numbers, whichever task reads them.
+    numbered = saved(counted.withColumn("number", F.monotonically_increasing_id()))
+    number = lambda side: numbered.select(F.col("norm_name").alias(f"name_{side}"), F.col("number").alias(side))
+    pairs = similar_name_pairs(numbered.select(F.col("norm_name").alias("name")), threshold)
+    classes = components(pairs.join(number("a"), "name_a").join(number("b"), "name_b").select("a", "b"))
+    members = numbered.join(classes, F.col("number") == F.col("node"), "left")
+    named = saved(members.select("norm_name", "name_rows", F.coalesce("component", "number").alias("component")))
+    company = named.groupBy("component").agg(F.min("norm_name").alias("company"))
+    return named.join(company, "component").select("norm_name", "company", "name_rows")
+
+
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, distinct row count and exact repeats of one table.
 

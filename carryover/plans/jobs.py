@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import duplicates as dup
-from ..operators import loading, mapping, profiling, quality, reports, responses, staging
+from ..operators import corrections, loading, mapping, profiling, quality, reports, responses, staging
 from ..sources import snapshots, workbooks
 from ..sources.targets import TableTarget, snapshot_target
 from ..workspace import Workspace
@@ -214,6 +214,11 @@ def similar_operator_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return dup.similar_name_pairs(spellings.select(normalize_name(F.col("operator_name")).alias("name")), 0.8)
 
 
+def company_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Contractor and operator names grouped into likely companies through chains of similar names."""
+    return dup.company_clusters(_names(spark, tables), 0.8)
+
+
 def repeated_source_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Exact repeated rows per source table."""
     out = None
@@ -265,6 +270,20 @@ def target_create(spark: SparkSession, tables: str) -> DataFrame:
     return ws.table("create_outcomes").withColumnRenamed("key_value", KEY)
 
 
+def account_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Create missing Account records from the contractor register and correct those that disagree."""
+    ws = _workspace_with_inputs(spark, tables)
+    stg = stage_source(ws, spark, tables, CONTRACTORS)
+    plan = corrections.upsert(ws, _table_target(ws, spark, tables), OBJECT, KEY, stg)
+    return plan.select(KEY, "action", "changed_fields")
+
+
+def merge_target_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge live Account records that share a business key, and move their contacts."""
+    accounts, contacts = (read_table(spark, tables, t) for t in ("tgt_account", "tgt_contact"))
+    return corrections.merge_records(Workspace.create(spark), accounts, contacts, KEY)
+
+
 def load_writeback(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the final outcomes of earlier create runs to a fresh staging."""
     ws = _workspace_with_inputs(spark, tables)

@@ -106,6 +106,34 @@ class TableTarget:
             F.array().cast("array<string>").alias("errors"),
         )
 
+    def update(self, obj: str, values: DataFrame) -> None:
+        """Set fields of existing records to the values that are not NULL.
+
+        ``values`` has the record's ``id`` once and any of its fields.  Each
+        part that holds such a record gets a new version; records without
+        changes are carried over as they are.
+        """
+        rows = saved(values.withColumnRenamed("id", "_id"))
+        for part in self._parts(obj):
+            name = self._name(obj, part)
+            if not self.ws.has_table(name):
+                continue
+            records = self.ws.table(name)
+            if records.join(rows, F.col("Id") == F.col("_id"), "left_semi").isEmpty():
+                continue
+            new = rows.select("_id", *(col(c).alias(f"_new_{c}") for c in rows.columns if c != "_id" and c in records.columns))
+            out = []
+            for f in records.schema.fields:
+                if f"_new_{f.name}" in new.columns:
+                    value = F.coalesce(col(f"_new_{f.name}").cast(f.dataType), col(f.name))
+                elif f.name == "LastModifiedDate":
+                    value = F.when(F.col("_id").isNotNull(), F.localtimestamp().cast(f.dataType)).otherwise(col(f.name))
+                else:
+                    value = col(f.name)
+                out.append(value.alias(f.name))
+            joined = records.join(new, F.col("Id") == F.col("_id"), "left")
+            self.ws.write_version(name, joined.select(*out), step="target_update")
+
     def _as_records(self, obj, records, token, existing) -> DataFrame:
         now = F.localtimestamp()
         new_id = derived_id(token, F.col("_number"))
