@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..workspace import saved
 from .common import by_batch, utf8
-from .components import components
 
 RUN = 50
 SHINGLE = 5
@@ -185,7 +185,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
     found = saved(repeats(source))
-    classes = components(found.select("doc_id", "earlier_id"))
+    led = components(found.select("doc_id", "earlier_id"))
+    classes = led.unionByName(led.select(F.col("component").alias("node"), "component").distinct())
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
     cuts = saved(
         classes.join(spans, classes["node"] == spans["doc_id"], "left").select(

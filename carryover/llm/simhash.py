@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..workspace import saved
 from .common import by_batch, utf8
-from .components import components
 
 BITS = 64
 
