@@ -516,3 +516,12 @@ def migration_cycle(spark: SparkSession, tables: str) -> DataFrame:
         source=CONTRACTORS,
         source_glob="src_contractors*",
     )
+
+
+def linked_migration(spark: SparkSession, tables: str) -> DataFrame:
+    """Operators, their mines and the mines' addresses created in a table target, linked by record Id."""
+    from .linked import MINE_REGISTER, migrate_linked
+
+    ws = Workspace.create(spark)
+    sources = {step.source: read_table(spark, tables, step.source) for step in MINE_REGISTER}
+    return migrate_linked(ws, _table_target(ws, spark, tables), sources, _mapping(spark, tables))
