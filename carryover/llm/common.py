@@ -37,15 +37,19 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def numbered(df: DataFrame, group: list[str], order: list[Column], name: str, lanes: int = 64) -> DataFrame:
+def numbered(
+    df: DataFrame, group: list[str], order: list[Column], name: str, lanes: int = 64, lane: Column | None = None
+) -> DataFrame:
     """Number the rows of each group from 0 without gaps, whatever the size of the group.
 
     Rows are spread over ``lanes`` by a hash of their order columns.  Each
     lane is numbered on its own and starts where the lanes before it end, so
-    a group that holds most rows still spreads over many tasks.  ``df`` is
-    read twice; its rows must be the same both times.
+    a group that holds most rows still spreads over many tasks.  A ``lane``
+    that never falls along ``order`` makes the numbers follow that order; it
+    must not be NULL.  ``df`` is read twice; its rows must be the same both
+    times.
     """
-    df = df.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(lanes)).cast("int"))
+    df = df.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(lanes)).cast("int") if lane is None else lane)
     keys = [F.col(c) for c in group]
     sizes = df.groupBy(*[k.alias(f"_g{i}") for i, k in enumerate(keys)], F.col("_lane").alias("_l")).count()
     own = [f"_g{i}" for i in range(len(keys))]

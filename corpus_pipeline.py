@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from carryover.llm import mixing, packing, passages, quality, simhash
 from carryover.workspace import shared_root
 
+#: Documents that a source gives to the mixture at a time.
+BLOCK_ROWS = 64
+#: The column that takes a document's place in the mixture to the packing.
+POSITION = "mixture_position"
+
 
 def _chosen(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among those decided on; a NULL one counts as a value."""
@@ -46,13 +51,15 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order of the mixture; the files hold it one after the other."""
-    return mixing.mix(docs).orderBy("slot", "place").select("row.*")
+    """Put the documents in the order of the mixture, and give each its position there."""
+    mixed = mixing.mix(docs, block_rows=BLOCK_ROWS).orderBy("slot", "place")
+    position = (F.col("slot") * BLOCK_ROWS + F.col("place")).alias(POSITION)
+    return mixed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != POSITION), position)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into sequences and batches of similar length."""
-    return packing.pack(docs)
+    """Cut the documents into sequences and batches of similar length, filled in the order of the mixture."""
+    return packing.pack(docs, order=F.col(POSITION))
 
 
 STAGES = [

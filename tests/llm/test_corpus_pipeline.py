@@ -29,7 +29,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{i}")
         docs = spark.read.parquet(f"{tmp_path}/{i}")
         if name != "packing":
-            assert docs.columns == columns
+            assert docs.columns == columns + ["mixture_position"] * (name == "mixing sources")
         if name == "SimHash near-dedup":
             assert sorted(r.doc_id for r in docs.collect()) == list(range(60))
         if name == "substring dedup":
@@ -39,3 +39,15 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
             assert text[15].n_chars == len(text[15].text)
     assert {r.doc_id for r in docs.collect()} == set(range(60))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_batches_hold_the_sources_as_the_mixture_orders_them(spark, tmp_path):
+    rows = [(i, "w " * 512, "small" if i % 10 == 0 else "large") for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    corpus_pipeline.source_mixture(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    mixed = spark.read.parquet(f"{tmp_path}/mixed")
+    order = [r.doc_id for r in mixed.orderBy("mixture_position").collect()]
+    packed = corpus_pipeline.packed_sequences(spark, mixed, "").collect()
+    assert [r.doc_id for r in sorted(packed, key=lambda r: (r.batch, r.place))] == order
+    # A tenth of the documents; the mixture takes more of them while both sources last.
+    assert sum(d % 10 == 0 for d in order[:2560]) / 2560 > 0.15

@@ -47,3 +47,16 @@ def test_sequences_cover_every_document_once(spark):
     full = {b: 256 // b for b, _ in batches}
     assert sum(len(p) < full[b] for (b, _), p in batches.items()) <= len(full)
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_batches_follow_a_given_order(spark):
+    rng = random.Random(3)
+    places = [*rng.sample(range(-20_000, 20_000), 400), None]
+    rows = [(d, "w " * rng.choice([3, 9, 150]), p) for d, p in enumerate(places)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, at long")
+    got = packing.pack(docs, longest=64, buckets=3, batch_tokens=256, order=docs["at"]).collect()
+    assert sum(r.n_tokens for r in got) == sum(len(t.split()) for _, t, _ in rows)
+    for bucket in {r.bucket_length for r in got}:
+        own = sorted((r for r in got if r.bucket_length == bucket), key=lambda r: (r.batch, r.place))
+        at = [(places[r.doc_id] is not None, places[r.doc_id] or 0, r.doc_id, r.sequence) for r in own]
+        assert at == sorted(at)
