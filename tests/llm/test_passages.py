@@ -57,6 +57,27 @@ def test_a_changed_word_does_not_hide_a_passage(spark):
     assert min(removed) >= 50 and sum(removed) > 0.85 * 200 * 39
 
 
+def test_copies_are_found_when_the_first_document_holds_only_an_excerpt(spark):
+    rng = random.Random(5)
+    passage = words(rng, 120)
+    rows = [(d, " ".join(words(rng, 60) + passage[30 * d : 30 * d + 30] + words(rng, 60))) for d in range(4)]
+    rows += [(d, " ".join(words(rng, 60) + passage + words(rng, 60))) for d in range(4, 40)]
+    got = run(spark, rows)
+    assert all(got[d].n_removed == 0 for d in range(5))
+    assert all(110 <= got[d].n_removed <= 120 for d in range(5, 40))
+
+
+def test_many_surroundings_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = words(rng, 100)
+    rows = [(d, " ".join(words(rng, 60) + passage[:40] + words(rng, 60))) for d in range(30)]
+    rows += [(d, " ".join(words(rng, 60) + passage + words(rng, 60))) for d in range(30, 60)]
+    whole = run(spark, rows)
+    monkeypatch.setattr(passages, "BLOCK", 4)
+    assert {d: r.text for d, r in run(spark, rows).items()} == {d: r.text for d, r in whole.items()}
+    assert sorted(d for d, r in whole.items() if r.n_removed >= 90) == list(range(31, 60))
+
+
 def test_short_lines_and_odd_rows_stay(spark):
     rng = random.Random(3)
     line = " ".join(words(rng, 20))
