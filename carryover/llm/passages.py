@@ -111,7 +111,8 @@ def same_passage(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.nda
 
     Each row has the words around a shared shingle.  Of the runs of 50 words
     that contain it, those at the same place are compared by the shingles
-    they share at the same place.
+    they share.  With so few different ones, words inserted or deleted move
+    a shared shingle by one place at most.
     """
     def shingled(words: np.ndarray) -> np.ndarray:
         count = words.shape[1] - SHINGLE + 1
@@ -122,11 +123,15 @@ def same_passage(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.nda
             inside &= part != 0
         return np.where(inside, out | np.uint64(1), 0)
 
-    a, b = shingled(own), shingled(other)
-    equal = (a == b) & (a != 0)
+    a, b = shingled(own), np.pad(shingled(other), ((0, 0), (1, 1)))
+    earlier, level, later = ((a == b[:, s : s + a.shape[1]]) & (a != 0) for s in range(3))
+    equal = earlier | level | later
     width = RUN - SHINGLE + 1
     sums = np.cumsum(np.pad(equal, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
     shared = sums[:, width:] - sums[:, :-width]
+    # A shingle moved across the edge of the other run isn't in it.
+    shared -= (earlier & ~level & ~later)[:, : 1 - width]
+    shared -= (later & ~level & ~earlier)[:, width - 1 :]
     good = shared >= ENOUGH
     place = np.arange(equal.shape[1])
     first = np.argmax(good, axis=1)[:, None]
@@ -171,7 +176,8 @@ def compared(group: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple[np.
         near = np.zeros(count, bool)
         for k in range(4):
             value, at = values[k, rows], other * width + spots[k, rows]
-            near |= (pairs[at] == value) & (value != 0)
+            found = (pairs[at - 1] == value) | (pairs[at] == value) | (pairs[at + 1] == value)
+            near |= found & (value != 0)
         near &= doc[other] < doc[rows]
         rows, other = rows[near], other[near]
         if not len(rows):

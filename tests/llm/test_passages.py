@@ -57,6 +57,20 @@ def test_a_changed_word_does_not_hide_a_passage(spark):
     assert min(removed) >= 50 and sum(removed) > 0.85 * 200 * 39
 
 
+def test_inserted_and_deleted_words_do_not_hide_a_passage(spark):
+    rng = random.Random(4)
+    base = words(rng, 200)
+    rows = [(0, " ".join(base))]
+    for doc in range(1, 41):
+        copy = list(base)
+        for i in range(190 - rng.randrange(40), 0, -60):
+            copy[i : i + doc % 2] = [] if doc % 2 else ["inserted"]
+        rows.append((doc, " ".join(words(rng, 30) + copy)))
+    got = run(spark, rows)
+    removed = [got[d].n_removed for d in range(1, 41)]
+    assert min(removed) >= 50 and sum(removed) > 0.85 * 200 * 40
+
+
 def test_copies_are_found_when_the_first_document_holds_only_an_excerpt(spark):
     rng = random.Random(5)
     passage = words(rng, 120)
