@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, language_id, licences, mixing, packing, page_text, passages, quality, simhash, token_counts
+from . import (
+    fingerprints,
+    language_id,
+    licences,
+    mixing,
+    packing,
+    page_text,
+    passages,
+    quality,
+    simhash,
+    subword_pieces,
+    token_counts,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +81,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, held against an edited copy and the next document."""
     return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to, to compare encoders by."""
+    vocabulary = subword_pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = subword_pieces.encode(table(spark, folder, "documents"), vocabulary)
+    return subword_pieces.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
