@@ -66,18 +66,19 @@ def alphabets_of(pieces: Iterable[str]) -> list[set[str]]:
 
 
 class PieceCodec(dict):
-    """Token ids per run of characters that merge with each other, remembered up to a bound."""
+    """Token ids per run of characters that merge with each other.
 
-    def __init__(self, spec: dict, remember: int = 1_000_000):
+    Up to ``remember`` runs are held in each of two generations: when the
+    young one is full the old one goes, so frequent words stay.
+    """
+
+    def __init__(self, spec: dict, remember: int = 150_000):
         super().__init__()
         self.remember = remember
+        self.old: dict[str, bytes] = {}
         self.fitting: dict[tuple[str, str], bool] = {}
         self.ids, self.ranks = spec["ids"], spec["ranks"]
         self.bytes = spec["bytes"]
-        self.spelled = [s.encode() for s in spec["spelled"]]
-        for b, i in enumerate(self.bytes):
-            self.spelled[i] = bytes([b])
-        self.blank_first = {i for p, i in self.ids.items() if p.startswith(BLANK)}
         # The two parts that each longer piece was last merged from.
         self.halves = {p: (p[:n], p[n:]) for p, n in spec["joints"].items()}
         self.longest = max(map(len, self.ranks), default=1)
@@ -157,15 +158,18 @@ class PieceCodec(dict):
         return taken[1:]
 
     def __missing__(self, run: str) -> bytes:
-        out = array("i")
-        for piece in self.pieces(run):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:  # a character outside the vocabulary is written byte by byte
-                out.extend(self.bytes[b] for b in piece.encode())
-        coded = out.tobytes()
+        coded = self.old.get(run)
+        if coded is None:
+            ids = array("i")
+            for piece in self.pieces(run):
+                if piece in self.ids:
+                    ids.append(self.ids[piece])
+                else:  # a character outside the vocabulary is written byte by byte
+                    ids.extend(self.bytes[b] for b in piece.encode())
+            coded = ids.tobytes()
         if len(run) <= 64:
             if len(self) >= self.remember:
+                self.old = dict(self)
                 self.clear()
             self[run] = coded
         return coded
@@ -174,6 +178,16 @@ class PieceCodec(dict):
         """Token ids of a whole text as 32-bit integers, one after another; an empty text has none."""
         return b"".join(map(self.__getitem__, self.runs(BLANK + text.replace(" ", BLANK)))) if text else b""
 
+
+class PieceReader:
+    """Turns token ids back into text."""
+
+    def __init__(self, spec: dict):
+        self.spelled = [s.encode() for s in spec["spelled"]]
+        for b, i in enumerate(spec["bytes"]):
+            self.spelled[i] = bytes([b])
+        self.blank_first = {i for p, i in spec["ids"].items() if p.startswith(BLANK)}
+
     def decode(self, ids: list[int]) -> str:
         """The text of token ids without the blank put first; bytes that form no character are marked one by one."""
         text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "mark_each_byte")
@@ -181,11 +195,16 @@ class PieceCodec(dict):
         return text[1:] if first in self.blank_first else text
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def codec(vocabulary: str) -> PieceCodec:
     return PieceCodec(json.loads(vocabulary))
 
 
+@lru_cache(maxsize=1)
+def reader(vocabulary: str) -> PieceReader:
+    return PieceReader(json.loads(vocabulary))
+
+
 def read_vocabulary(path: str) -> str:
     """What a SentencePiece BPE model holds, as text; its size is fixed, so it can go with the tasks.
 
@@ -250,11 +269,10 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("text", pa.string())])
 
     def make(batch: pa.RecordBatch) -> dict:
-        one = codec(vocabulary).decode
-        return {
-            "doc_id": batch["doc_id"],
-            "ids": batch["ids"],
-            "text": [one(ids or []) for ids in batch["ids"].to_pylist()],
-        }
+        # One text's ids at a time: Python numbers take many times the room of the column.
+        one, ids = reader(vocabulary).decode, batch["ids"].fill_null([])
+        ends, numbers = ids.offsets.to_pylist(), ids.values.to_numpy()
+        texts = [one(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
 
     return encoded.select("doc_id", "ids").mapInArrow(by_batch(make, schema), "doc_id long, ids array<int>, text string")

@@ -37,10 +37,10 @@ def test_ids_and_texts_match_the_library(spark, library):
 
 def test_ids_in_any_order_decode_like_the_library(library):
     rng = random.Random(2)
-    codec = subword_pieces.codec(subword_pieces.read_vocabulary(PATH))
+    reader = subword_pieces.reader(subword_pieces.read_vocabulary(PATH))
     for _ in range(3000):
         ids = [rng.choice([rng.randrange(3, 32000), rng.randrange(3, 259)]) for _ in range(rng.randrange(8))]
-        assert codec.decode(ids) == library.decode(ids), ids
+        assert reader.decode(ids) == library.decode(ids), ids
 
 
 def test_empty_table(spark):
