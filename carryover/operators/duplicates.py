@@ -76,11 +76,13 @@ def flag_duplicates(stg: DataFrame, by: str = "Name", key: str = "AccountNumber"
     ``errors``, and NULL values of ``by`` are never flagged.  ``stg`` is
     computed once and saved; only the ranking columns of rows in duplicate
     groups are sorted, and the flags come back to the saved rows by row id.
+    Among equal rows those without errors come first, so staging another
+    source never flags the one copy that an earlier staging left free.
     """
     rows = saved(stg.withColumn("_row", F.monotonically_increasing_id()))
-    narrow = rows.select("_row", *dict.fromkeys([by, "id", key]))
+    narrow = rows.select("_row", *dict.fromkeys([by, "id", key]), F.col("errors").isNotNull().alias("_held"))
     members = saved(duplicate_rows(narrow, by))
-    ranked = row_number_within(members, [by], [*rank_order(key), F.col("_row")], "dup_number")
+    ranked = row_number_within(members, [by], [*rank_order(key), F.col("_held"), F.col("_row")], "dup_number")
     flags = ranked.filter(F.col("dup_number") > 1).select(F.col("_row").alias("_flagged"), "dup_number")
     joined = rows.join(flags, F.col("_row") == F.col("_flagged"), "left")
     flag = F.when(F.col("dup_number").isNotNull(), F.array(F.col("dup_number").cast("string"))).otherwise(F.col("errors"))

@@ -6,7 +6,8 @@ plan, so a load is a sequence of saved steps:
 1. the batch is chosen and **saved** before anything is sent;
 2. the saved batch is sent with exactly one Spark action, and the outcomes
    are **saved**;
-3. the saved outcomes are applied to the staging, written as a new version.
+3. the saved outcomes become the staging's next version.  Only the rows of
+   the run are written; whoever reads the staging gets them merged in.
 
 Each run lives in ``runs/<object>/<source>/<n>``.  A run that stopped after
 any step resumes from the next one; a refused run is closed, so the next run
@@ -102,6 +103,18 @@ def apply_outcomes(stg: DataFrame, outcomes: DataFrame, key: str, source: str) -
     return joined.select(*[(new[c].alias(c) if c in new else col(c)) for c in stg.columns])
 
 
+def write_outcomes(ws, name: str, outcomes: DataFrame, key: str, source: str) -> None:
+    """Make the staging's next version from the outcomes of one run, with the result of :func:`apply_outcomes`."""
+    changes = outcomes.where("key_value IS NOT NULL").select(
+        F.lit(source).alias("source_table"),
+        F.col("key_value").cast(ws.table(name).schema[key].dataType).alias(key),
+        "id",
+        "success",
+        F.coalesce("errors", F.array().cast("array<string>")).alias("errors"),
+    )
+    ws.write_changes(name, changes, ["source_table", key], "id IS NULL AND errors IS NULL", step="load_writeback")
+
+
 @dataclass
 class LoadResult:
     """What one load run did; ``staging`` is the staging after the run."""
@@ -172,7 +185,7 @@ def load(
     outcomes = ws.table(outcome_name)
 
     if not ws.has_table(applied_name):
-        ws.write_version(name, apply_outcomes(ws.table(name), outcomes, key, source), step="load_writeback")
+        write_outcomes(ws, name, outcomes, key, source)
         counts = outcomes.agg(
             F.count(F.lit(1)).alias("sent"),
             F.count(F.when(F.col("success"), 1)).alias("succeeded"),

@@ -8,6 +8,13 @@ directory.  Readers take the latest version that carries Spark's
 ``_SUCCESS`` marker, which makes a half-written version invisible and lets a
 job that died mid-write simply run again.
 
+A few changed rows need no copy of the whole table: :meth:`Workspace.write_changes`
+stores them alone as the next version, and readers merge them with the last
+whole version.  Once changes pile up, they are merged for good.
+
+Old versions stay until :meth:`Workspace.clean_up` removes them; a reader that
+takes its time holds its version with :meth:`Workspace.reading`.
+
 Every write is counted by an ``Observation`` on the written DataFrame, so
 the audit count comes from the write itself rather than a second scan.
 """
@@ -17,7 +24,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +44,11 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+#: Changed rows are merged for good once they take this share of the table's bytes ...
+MERGE_SHARE = 0.1
+#: ... or once readers would have to merge more sets of changes than this.
+MERGE_COUNT = 16
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -107,6 +120,16 @@ class _FS:
             return []
         return [s.getPath().toString() for s in self._fs.listStatus(p)]
 
+    def size(self, path: str) -> int:
+        """Bytes of all files below ``path``."""
+        return int(self._fs.getContentSummary(self._Path(path)).getLength())
+
+    def touch(self, path: str) -> None:
+        self._fs.create(self._Path(path)).close()
+
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._Path(path), True)
+
 
 def count_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in when the returned DataFrame runs."""
@@ -114,6 +137,29 @@ def count_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _merged(whole: DataFrame, changes: list[tuple[int, DataFrame]]) -> DataFrame:
+    """A whole table with the values of its changed rows."""
+    if not changes:
+        return whole
+    note = changes[0][1].schema[0].metadata
+    on = [f"_on{i}" for i in range(len(note["on"]))]
+    new = [c for c in changes[0][1].columns if c not in note["on"]]
+    found = None
+    for version, rows in changes:
+        part = rows.select(
+            *(F.col(quote(c)).alias(k) for c, k in zip(note["on"], on)),
+            F.struct(F.lit(version).alias("_version"), *map(quote, new)).alias("_new"),
+        )
+        found = part if found is None else found.unionByName(part)
+    # A step that was stopped and run again wrote the same changes twice.
+    first = found.groupBy(*on).agg(F.min_by("_new", "_new._version").alias("_new"))
+    same = F.expr(note["changes"])
+    for c, k in zip(note["on"], on):
+        same = same & (F.col(quote(c)) == F.col(k))
+    value = {c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(quote(c))).alias(c) for c in new}
+    return whole.join(first, same, "left").select(*(value.get(c, F.col(quote(c))) for c in whole.columns))
+
+
 @dataclass
 class Workspace:
     """A session plus a root folder in which tables are named and versioned."""
@@ -122,6 +168,7 @@ class Workspace:
     root: str
     audit: list[tuple[str, str, int]] = field(default_factory=list)
     reports: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    written: set[str] = field(default_factory=set)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
@@ -147,24 +194,35 @@ class Workspace:
                 out.append(int(d[1:]))
         return sorted(out)
 
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.table_dir(name)}/v{version:08d}"
+
+    def _complete(self, name: str) -> Iterator[int]:
+        """Numbers of the complete versions of ``name``, newest first."""
+        fs = self.fs
+        return (v for v in reversed(self._versions(name)) if fs.exists(f"{self._path(name, v)}/_SUCCESS"))
+
     def latest_path(self, name: str) -> str | None:
         """Folder of the newest complete version of ``name``, if any."""
-        fs = self.fs
-        for v in reversed(self._versions(name)):
-            path = f"{self.table_dir(name)}/v{v:08d}"
-            if fs.exists(f"{path}/_SUCCESS"):
-                return path
-        return None
+        return next((self._path(name, v) for v in self._complete(name)), None)
 
     def has_table(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
-    def table(self, name: str) -> DataFrame:
-        """The newest complete version of a named table."""
-        path = self.latest_path(name)
-        if path is None:
-            raise KeyError(f"no complete version of table {name!r} in {self.root}")
-        return self.spark.read.parquet(path)
+    def _layers(self, name: str, version: int | None = None) -> list[tuple[int, DataFrame]]:
+        """A version's changed rows, newest first, and last the whole table that they change."""
+        layers = []
+        for v in self._complete(name):
+            if version is None or v <= version:
+                layers.append((v, self.spark.read.parquet(self._path(name, v))))
+                if "changes" not in layers[-1][1].schema[0].metadata:
+                    return layers
+        raise KeyError(f"no complete version of table {name!r} in {self.root}")
+
+    def table(self, name: str, version: int | None = None) -> DataFrame:
+        """The newest complete version of a named table, or the one with the given number."""
+        layers = self._layers(name, version)
+        return _merged(layers[-1][1], layers[:-1])
 
     def write_version(
         self, name: str, df: DataFrame, step: str | None = None, partition_by: tuple[str, ...] = ()
@@ -174,11 +232,61 @@ class Workspace:
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.table_dir(name)}/v{nxt:08d}"
         counted, obs = count_rows(df)
+        self.written.add(path)
         counted.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         rows = int(obs.get["rows"])
         self.audit.append((step or "write", name, rows))
         return rows
 
+    def write_changes(
+        self, name: str, changes: DataFrame, on: Sequence[str], where: str, step: str | None = None
+    ) -> int:
+        """Write changed values of some rows as the next version and return how many there are.
+
+        ``changes`` holds the columns ``on``, which name a row, and its new
+        values.  Only rows of the table that fulfil the SQL condition
+        ``where`` take them, and the new values must end that: a row changes
+        at most once until the next whole version.  When a key comes several
+        times, the first change counts.
+        """
+        note = {"changes": where, "on": list(on)}
+        first, *others = [*on, *(c for c in changes.columns if c not in on)]
+        rows = self.write_version(
+            name, changes.select(F.col(quote(first)).alias(first, metadata=note), *map(quote, others)), step=step
+        )
+        layers, size = self._layers(name), lambda v: self.fs.size(self._path(name, v))
+        changed = sum(size(v) for v, _ in layers[:-1])
+        if len(layers) - 1 > MERGE_COUNT or changed > MERGE_SHARE * size(layers[-1][0]):
+            self.write_version(name, _merged(layers[-1][1], layers[:-1]), step="merge_changes")
+        return rows
+
+    @contextmanager
+    def reading(self, name: str) -> Iterator[DataFrame]:
+        """The newest version of a table, which no clean-up removes before the block ends."""
+        version = next(self._complete(name))
+        hold = f"{self.table_dir(name)}/_readers/{version}-{uuid.uuid4().hex}"
+        self.fs.touch(hold)
+        try:
+            yield self.table(name, version)
+        finally:
+            self.fs.delete(hold)
+
+    def clean_up(self, name: str) -> list[int]:
+        """Remove old versions of a table and return their numbers.
+
+        The newest complete version stays, as do those held by
+        :meth:`reading`, the versions that these build on, and any that is
+        still being written.  Only versions that this workspace object wrote
+        itself are removed, never those of an earlier run.
+        """
+        fs, complete = self.fs, list(self._complete(name))
+        held = {int(f.rsplit("/", 1)[-1].split("-")[0]) for f in fs.list_files(f"{self.table_dir(name)}/_readers")}
+        needed = {v for top in {*complete[:1], *held} for v, _ in self._layers(name, top)}
+        gone = [v for v in complete if v not in needed and self._path(name, v) in self.written]
+        for v in gone:
+            fs.delete(self._path(name, v))
+        return sorted(gone)
+
     def replace(
         self, name: str, df: DataFrame, skip_empty: bool = False, step: str | None = None
     ) -> int | None:

@@ -6,6 +6,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
+from carryover.plans import jobs
 from carryover.operators import duplicates as dup
 from carryover.operators.ranking import row_number_within
 
@@ -217,3 +218,10 @@ def test_a_group_of_equal_rows_is_spread_and_ranked_once(spark):
     assert [r.errors for r in flagged if r.Name == "other"] == [["old"]]
     ranked = dup.rank_duplicates(stg)
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_each_group_keeps_one_row_when_a_second_source_is_staged(spark, odd_tables):
+    stg = jobs.stage_all_sources(spark, odd_tables)
+    free = F.count(F.when(F.col("errors").isNull(), 1))
+    groups = stg.where("Name IS NOT NULL").groupBy("Name").agg(F.count("*").alias("n"), free.alias("free")).where("n > 1")
+    assert groups.count() > 1000 and groups.where("free != 1").count() == 0

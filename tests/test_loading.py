@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from carryover import workspace
 from carryover.operators import loading, staging
 from carryover.sources.targets import TableTarget
 from carryover.workspace import Workspace
@@ -102,3 +103,16 @@ def test_payload_keeps_null_fields(spark):
     stg = spark.createDataFrame([("K1", None, "s", None, None, None)], STAGING)
     assert loading.payload(stg).columns == ["AccountNumber", "Name"]
     assert loading.payload_json(stg).first()["record"] == '{"AccountNumber":"K1","Name":null}'
+
+
+def test_a_run_writes_only_its_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MERGE_SHARE", 100)  # the staging here is too small to spare a merge
+    ws, target = _setup(spark)
+    name = staging.staging_name("Account")
+    for _ in range(2):
+        before = ws.table(name)
+        done = loading.load(ws, target, "Account", "AccountNumber", "src_contractors", 10)
+        assert spark.read.parquet(ws.latest_path(name)).count() == 10
+        run = loading._run_name("Account", "src_contractors", done.run, "outcomes")
+        expected = loading.apply_outcomes(before, ws.table(run), "AccountNumber", "src_contractors")
+        assert sorted(map(repr, done.staging.collect())) == sorted(map(repr, expected.collect()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from carryover import workspace
 from carryover.sources import snapshots
 from carryover.workspace import Workspace
 
@@ -57,3 +58,46 @@ def test_merge_snapshot_is_idempotent(spark):
     expected = [("1", "new"), ("2", "stale"), ("3", "keep"), ("4", "ins")]
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in twice.collect()) == expected
+
+
+def _changed(spark, key, value):
+    return spark.createDataFrame([(key, value)], "k string, v int")
+
+
+def test_changes_are_written_alone_and_merged_for_good_in_time(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MERGE_SHARE", 100)
+    monkeypatch.setattr(workspace, "MERGE_COUNT", 3)
+    ws = workspace.Workspace.create(spark)
+    ws.write_version("t", spark.createDataFrame([("a", None), ("b", None), ("b", 9), (None, None)], "k string, v int"))
+    for key, value in [("b", 1), ("b", 1), ("x", 5)]:  # the same change twice, as after a restart
+        assert ws.write_changes("t", _changed(spark, key, value), ["k"], "v IS NULL") == 1
+        assert spark.read.parquet(ws.latest_path("t")).count() == 1
+        assert sorted(map(tuple, ws.table("t").collect()), key=repr) == [("a", None), ("b", 1), ("b", 9), (None, None)]
+    ws.write_changes("t", _changed(spark, "a", 2), ["k"], "v IS NULL")
+    assert spark.read.parquet(ws.latest_path("t")).count() == 4
+    assert sorted(map(tuple, ws.table("t").collect()), key=repr) == [("a", 2), ("b", 1), ("b", 9), (None, None)]
+
+
+def test_clean_up_spares_versions_in_use(spark):
+    ws = workspace.Workspace.create(spark)
+    for n in (1, 2):
+        ws.write_version("t", spark.range(n))
+    with ws.reading("t") as held:
+        for n in (3, 4):
+            ws.write_version("t", spark.range(n))
+        ws.fs.mkdirs(f"{ws.table_dir('t')}/v00000005/_temporary")  # still being written
+        assert ws.clean_up("t") == [1, 3]
+        assert held.count() == 2 and ws.table("t").count() == 4
+    assert ws.clean_up("t") == [2] and ws.clean_up("t") == []
+    assert workspace.Workspace(spark, ws.root).clean_up("t") == []
+    assert sorted(ws.fs.list_dirs(ws.table_dir("t"))) == ["_readers", "v00000004", "v00000005"]
+
+
+def test_clean_up_keeps_what_changes_build_on(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MERGE_SHARE", 100)
+    ws = workspace.Workspace.create(spark)
+    ws.write_version("t", spark.range(1))
+    ws.write_version("t", _changed(spark, "a", None))
+    ws.write_changes("t", _changed(spark, "a", 3), ["k"], "v IS NULL")
+    assert ws.clean_up("t") == [1]
+    assert ws.table("t").collect() == [("a", 3)]
