@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import duplicates as dup
-from ..operators import corrections, loading, mapping, profiling, quality, reports, responses, staging
+from ..operators import corrections, loading, mapping, profiling, quality, reports, responses, staging, trial_loads
 from ..sources import snapshots, workbooks
 from ..sources.targets import TableTarget, snapshot_target
 from ..workspace import Workspace
@@ -302,6 +302,15 @@ def load_resume(spark: SparkSession, tables: str) -> DataFrame:
     return loading.load(ws, _table_target(ws, spark, tables), OBJECT, KEY, CONTRACTORS, 10).staging
 
 
+def load_test_rounds(spark: SparkSession, tables: str) -> DataFrame:
+    """Try out every eligible record in a target with room for a fifth of them, round by round."""
+    ws = _workspace_with_inputs(spark, tables)
+    eligible = loading.eligible(stage_source(ws, spark, tables, CONTRACTORS), CONTRACTORS).count()
+    target = _table_target(ws, spark, tables)
+    capacity = target.read(OBJECT).count() + -(-eligible // 5)
+    return trial_loads.load_in_rounds(ws, target, OBJECT, KEY, CONTRACTORS, capacity)
+
+
 def restage_after_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load ten rows, re-snapshot the target, then stage contractors again."""
     ws = _workspace_with_inputs(spark, tables)

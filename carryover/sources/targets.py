@@ -12,8 +12,8 @@ Two kinds of target are supported.
 
 * :class:`ClientTarget` wraps a caller-supplied client for a remote record
   store.  Records are sent from executors, one client per partition, many
-  partitions in parallel; an exception fails only its own record and is
-  stored as ``'Class: message'``.
+  partitions in parallel, and every answer is journalled; an exception fails
+  only its own record and is stored as ``'Class: message'``.
 
 Both answer a create with one outcome row per record: the business key as
 sent, ``id``, ``success`` and ``errors``.
@@ -21,19 +21,24 @@ sent, ``id``, ``success`` and ``errors``.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import time
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import col
-from ..workspace import Workspace, saved
+from ..workspace import Workspace, saved, shared_root
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -44,6 +49,8 @@ OUTCOME_SCHEMA = T.StructType(
     ]
 )
 
+JOURNAL = T.StructType([T.StructField("number", T.LongType()), *OUTCOME_SCHEMA])
+
 # Prefix of record ids made by the table target: 18 characters in all, the
 # same length as the ids a hosted record store hands out.
 ID_PREFIX = "001L"
@@ -134,6 +141,22 @@ class TableTarget:
             joined = records.join(new, F.col("Id") == F.col("_id"), "left")
             self.ws.write_version(name, joined.select(*out), step="target_update")
 
+    def delete(self, obj: str, ids: DataFrame) -> None:
+        """Remove the records whose ``id`` is among ``ids``.
+
+        Each part that holds such a record gets a new version without them.
+        Versions that this run wrote before are removed, to give their room back.
+        """
+        gone = saved(ids.select(F.col("id").alias("_id")))
+        for part in self._parts(obj):
+            name = self._name(obj, part)
+            if self.ws.has_table(name):
+                records = self.ws.table(name)
+                if not records.join(gone, F.col("Id") == F.col("_id"), "left_semi").isEmpty():
+                    left = records.join(gone, F.col("Id") == F.col("_id"), "left_anti")
+                    self.ws.write_version(name, left, step="target_delete")
+                    self.ws.clean_up(name)
+
     def _as_records(self, obj, records, token, existing) -> DataFrame:
         now = F.localtimestamp()
         new_id = derived_id(token, F.col("_number"))
@@ -166,11 +189,48 @@ def token_slug(token: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in token)
 
 
+class Journal:
+    """One task's answers as lines of JSON, each written through before the next record is sent.
+
+    Every attempt of the task has a file of its own in ``folder`` and knows
+    the numbers that earlier attempts had answers for.
+    """
+
+    def __init__(self, folder: str):
+        self.files, self.folder = pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
+        self.answered: set[int] = set()
+
+    def __enter__(self) -> Journal:
+        self.files.create_dir(self.folder, recursive=True)
+        for info in self.files.get_file_info(pafs.FileSelector(self.folder)):
+            with self.files.open_input_stream(info.path) as f:
+                # What follows the last line end was cut off when the task died.
+                for line in f.read().split(b"\n")[:-1]:
+                    self.answered.add(json.loads(line)["number"])
+        self.out = self.files.open_output_stream(f"{self.folder}/{uuid.uuid4().hex}.json")
+        return self
+
+    def write(self, answer: dict) -> None:
+        self.out.write(json.dumps(answer).encode() + b"\n")
+        self.out.flush()
+
+    def __exit__(self, *_) -> None:
+        self.out.close()
+
+
 class RecordClient(Protocol):
     """What a remote record store's client offers to a load."""
 
-    def create(self, obj: str, record: dict) -> dict:
-        """Create one record; answer ``{'id': ..., 'success': ..., 'errors': [...]}``."""
+    def create(self, obj: str, record: dict, request: str) -> dict:
+        """Create one record; answer ``{'id': ..., 'success': ..., 'errors': [...]}``.
+
+        A record whose answer got lost is sent again with the same
+        ``request``, by which the store can find the one it made.
+        """
+        ...
+
+    def delete(self, obj: str, record_id: str) -> None:
+        """Remove one record; one that is gone already is no error."""
         ...
 
     def schema(self, obj: str) -> str | None:
@@ -192,9 +252,11 @@ class ClientTarget:
     ``make_client`` is called once per partition on the executor, so
     connections and credentials are the caller's.  ``partitions`` bounds the
     number of clients working at once; ``per_second`` bounds each client's
-    rate.  Speculative execution should stay off for loads, and the client
-    should treat ``(object, key)`` as an idempotency key, since Spark may
-    retry a task.
+    rate.  Speculative execution should stay off for loads.
+
+    Every answer goes to a journal in the cluster's shared folder before the
+    next record is sent.  A task that Spark repeats, or a run that is started
+    again, sends only what the journal lacks.
     """
 
     def __init__(
@@ -228,43 +290,68 @@ class ClientTarget:
         return pages.mapInArrow(fetch, "record string").select(F.from_json("record", schema).alias("r")).select("r.*")
 
     def create(self, obj: str, records: DataFrame, key: str, token: str) -> DataFrame:
-        make_client = self.make_client
-        per_second = self.per_second
-        fields = records.columns
+        """Send every record once and answer with outcomes, read from the run's journal.
+
+        The records are numbered and saved under the run's ``token`` first,
+        so that a later call with this token goes on where the last one stopped.
+        """
+        spark = records.sparkSession
+        place = hashlib.sha256(f"{token}|{obj}".encode()).hexdigest()
+        run = Workspace.create(spark, f"{shared_root(spark).rstrip('/')}/sent/{place}")
+        if not run.has_table("records"):
+            run.write_version("records", records.withColumn("_number", F.monotonically_increasing_id()))
+        journal = f"{run.root}/journal"
+        run.fs.mkdirs(journal)
+        answers = (
+            spark.read.schema(JOURNAL).option("mode", "DROPMALFORMED").option("recursiveFileLookup", True)
+        )
+        answered = saved(answers.json(journal).select(F.col("number").alias("_number")))
+        unsent = run.table("records").join(answered, "_number", "left_anti")
+        attempt = f"{journal}/{uuid.uuid4().hex}"
+        make_client, gap = self.make_client, 1.0 / self.per_second if self.per_second else 0.0
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = make_client()
-            gap = 1.0 / per_second if per_second else 0.0
-            last = 0.0
-            for batch in batches:
-                keys, ids, oks, errs = [], [], [], []
-                for rec in batch.to_pylist():
-                    if gap:
-                        wait = last + gap - time.monotonic()
-                        if wait > 0:
+            client, last = make_client(), 0.0
+            with Journal(f"{attempt}/{TaskContext.get().partitionId()}") as book:
+                for batch in batches:
+                    for record in batch.to_pylist():
+                        number = record.pop("_number")
+                        if number in book.answered:
+                            continue
+                        if (wait := last + gap - time.monotonic()) > 0:
                             time.sleep(wait)
                         last = time.monotonic()
-                    keys.append(rec.get(key))
-                    try:
-                        res = client.create(obj, {f: rec[f] for f in fields})
-                        ids.append(res.get("id"))
-                        oks.append(bool(res.get("success")))
-                        errs.append(list(res.get("errors") or []))
-                    except Exception as exc:  # one record fails, not the run
-                        ids.append(None)
-                        oks.append(False)
-                        errs.append([f"{type(exc).__name__}: {exc}"])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys, pa.string()),
-                        pa.array(ids, pa.string()),
-                        pa.array(oks, pa.bool_()),
-                        pa.array(errs, pa.list_(pa.string())),
-                    ],
-                    names=["key_value", "id", "success", "errors"],
-                )
-
-        return records.repartition(self.partitions).mapInArrow(send, OUTCOME_SCHEMA)
+                        business_key = record.get(key)
+                        try:
+                            answer = client.create(obj, record, f"{place}-{number}")
+                        except Exception as exc:  # one record fails, not the run
+                            answer = {"errors": [f"{type(exc).__name__}: {exc}"]}
+                        book.write(
+                            {
+                                "number": number,
+                                "key_value": None if business_key is None else str(business_key),
+                                "id": answer.get("id"),
+                                "success": bool(answer.get("success")),
+                                "errors": list(answer.get("errors") or []),
+                            }
+                        )
+                    yield pa.RecordBatch.from_pydict({"sent": pa.array([batch.num_rows], pa.int64())})
+
+        saved(unsent.repartition(self.partitions, "_number").mapInArrow(send, "sent long"))
+        return answers.json(journal).dropDuplicates(["number"]).select(*OUTCOME_SCHEMA.names)
+
+    def delete(self, obj: str, ids: DataFrame) -> None:
+        """Remove the records whose ``id`` is among ``ids``; repeating it does no harm."""
+        make_client = self.make_client
+
+        def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            client = make_client()
+            for batch in batches:
+                for record_id in batch.column("id").to_pylist():
+                    client.delete(obj, record_id)
+                yield batch
+
+        saved(ids.select("id").repartition(self.partitions).mapInArrow(remove, "id string"))
 
 
 def snapshot_target(

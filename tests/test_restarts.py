@@ -67,7 +67,7 @@ def _folder_store():
 
             return sorted(pathlib.Path(self.folder).glob(f"{obj}-*.json"))
 
-        def create(self, obj, record):
+        def create(self, obj, record, request):
             number = record["AccountNumber"]
             if record["Name"] == "bad":
                 raise ValueError("no such name")
@@ -95,7 +95,7 @@ def test_migration_into_a_remote_store_after_repair_and_again(spark, tmp_path):
 
     store_class = _folder_store()
     target = ClientTarget(lambda: store_class(folder), partitions=2)
-    store_class(folder).create("Account", {"AccountNumber": "1", "Name": "one"})
+    store_class(folder).create("Account", {"AccountNumber": "1", "Name": "one"}, "")
     ws = Workspace.create(spark)
     run = lambda **more: migrate(
         ws, target, str(tmp_path), f"{tmp_path}/mapping.parquet", source="src_c", dup_by=None, **more
