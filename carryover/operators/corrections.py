@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import col, differs
 from ..workspace import saved
-from .staging import mapped_fields
+from .staging import mapped_fields, match_ids
 
 
 def upsert_plan(stg: DataFrame, tgt: DataFrame, key: str) -> DataFrame:
@@ -72,11 +72,17 @@ def upsert(ws, target, obj: str, key: str, stg: DataFrame) -> DataFrame:
     """Create the missing records of a staging and correct those that disagree.
 
     The plan is saved before anything is written and returned afterwards.
-    Creating is tied to the saved plan and correcting gives the same values
-    each time, so a retried step does neither twice.
+    Keys are looked up in the target as it is now, not as it was when ``stg``
+    was staged, so a second call finds the records that the first one made and
+    creates and corrects nothing.
     """
     name = f"upsert_{obj.lower()}"
-    ws.write_version(name, upsert_plan(stg, target.read(obj), key), step="upsert_plan")
+    records = target.read(obj)
+    if records is None:
+        records = stg.sparkSession.createDataFrame([], "Id string")
+    else:
+        stg = match_ids(stg, records, key)
+    ws.write_version(name, upsert_plan(stg, records, key), step="upsert_plan")
     plan = ws.table(name)
     wanted = plan.where(F.col("action") == "updated").select("id", "record.*")
     target.update(obj, wanted)

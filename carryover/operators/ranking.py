@@ -62,3 +62,20 @@ def row_number_within(
     return joined.select(
         *df.columns, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias(name)
     )
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Replace ``_row`` of saved rows by ``name``, which numbers them from 0 without gaps.
+
+    ``_row`` comes from ``monotonically_increasing_id`` and holds a row's
+    partition and its place there, so the rows need no sort.
+    """
+    part = F.shiftright("_row", 33)
+    sizes = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
+    starts, start = [], 0
+    for size in sizes:  # one entry per partition
+        starts.append((size.part, start))
+        start += size.n
+    offsets = rows.sparkSession.createDataFrame(starts, "_part long, _start long")
+    place = F.col("_start") + F.col("_row").bitwiseAND((1 << 33) - 1)
+    return rows.join(F.broadcast(offsets), part == F.col("_part")).withColumn(name, place).drop("_part", "_start", "_row")

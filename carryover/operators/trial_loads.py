@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import col
 from .loading import eligible, payload
+from .ranking import numbered
 from .staging import staging_name
 
 
@@ -22,19 +23,6 @@ class TargetFull(RuntimeError):
     """The target has no room for even one record."""
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Number saved rows from 0 without gaps by ``_row``, their partition and place in it."""
-    part = F.shiftright("_row", 33)
-    sizes = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
-    starts, start = [], 0
-    for size in sizes:  # one entry per partition
-        starts.append((size.part, start))
-        start += size.n
-    offsets = rows.sparkSession.createDataFrame(starts, "_part long, _start long")
-    place = F.col("_start") + F.col("_row").bitwiseAND((1 << 33) - 1)
-    return rows.join(F.broadcast(offsets), part == F.col("_part")).withColumn("_place", place).drop("_part", "_start", "_row")
-
-
 def load_in_rounds(ws, target, obj: str, key: str, source: str, capacity: int) -> DataFrame:
     """Try out every eligible record of ``source`` in a target that holds at most ``capacity`` records.
 
@@ -54,7 +42,7 @@ def load_in_rounds(ws, target, obj: str, key: str, source: str, capacity: int) -
         rows = payload(eligible(ws.table(staging_name(obj)), source))
         ws.write_version(f"{place}/rows", rows.withColumn("_row", F.monotonically_increasing_id()), step="trial_rows")
     saved_rows = ws.table(f"{place}/rows")
-    rows, total = _numbered(saved_rows), saved_rows.count()
+    rows, total = numbered(saved_rows, "_place"), saved_rows.count()
     sent, number, results = 0, 0, []
     while sent < total or not results:
         number += 1

@@ -378,6 +378,15 @@ def report_export(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([("postload_account", rows)], "report_name string, row_count bigint")
 
 
+def report_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    """Export both reports as workbooks of 5,000 rows and return the pre-load report as it stands in them."""
+    ws, postload = _postload(spark, tables)
+    preload = ws.report("preload_account")
+    for name, report in (("postload_account", postload), ("preload_account", preload)):
+        reports.export_workbooks(ws, name, report, rows=5000)
+    return reports.exported_workbooks(ws, "preload_account", preload.schema)
+
+
 def reports_by_prefix(spark: SparkSession, tables: str) -> DataFrame:
     """Export the registered reports whose names start with 'POST', any case."""
     ws, _ = _postload(spark, tables)

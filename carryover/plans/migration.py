@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import loading, mapping, reports, staging
-from ..sources import snapshots
+from ..sources import snapshots, workbooks
 from ..sources.targets import snapshot_target
 from ..workspace import AUDIT_SCHEMA
 
@@ -111,3 +111,21 @@ def migrate(
     if out is None:
         return ws.spark.createDataFrame([], AUDIT_SCHEMA)
     return out.orderBy("_n").drop("_n")
+
+
+def stage_from_workbooks(ws, sources: str, mapping_path: str, obj: str, key: str, source: str) -> DataFrame:
+    """Stage one source straight from delivered workbooks and the mapping's workbook.
+
+    The workbooks below ``sources`` have their column names in row 3, the
+    mapping in row 1.  Every source becomes a table of the workspace, named by
+    its lower-cased file stem.  The mapping is checked before it is stored, and
+    the target's snapshot is the one that the workspace holds.
+    """
+    (rules,) = workbooks.read_tables(ws.spark, mapping_path, header_row=1).values()
+    missing = [F.lit(None).cast("string").alias(c) for c in mapping.MAPPING_COLUMNS if c not in rules.columns]
+    rules = rules.select("*", *missing).select(*(F.col(c).cast("string") for c in mapping.MAPPING_COLUMNS)).distinct()
+    mapping.validate_mapping(rules)
+    for name, rows in workbooks.read_tables(ws.spark, sources, header_row=workbooks.HEADER_ROW).items():
+        ws.replace(name, rows.drop("_file"), step="source_snapshot")
+    ws.replace("mapping", rules, step="mapping_load")
+    return staging.stage(ws, obj, key, source)

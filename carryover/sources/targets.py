@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -38,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import col
-from ..workspace import Workspace, saved, shared_root
+from ..workspace import Workspace, file_access, saved, shared_root
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -197,7 +196,7 @@ class Journal:
     """
 
     def __init__(self, folder: str):
-        self.files, self.folder = pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
+        self.files, self.folder = file_access(folder)
         self.answered: set[int] = set()
 
     def __enter__(self) -> Journal:

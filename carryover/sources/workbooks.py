@@ -17,7 +17,9 @@ import io
 import posixpath
 import re
 import zipfile
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -37,7 +39,11 @@ CELLS_SCHEMA = T.StructType(
     ]
 )
 
+KINDS_FIELD = T.StructField("kinds", T.ArrayType(T.StringType()))
+
 HEADER_ROW = 3
+#: Sheet rows that a task decodes before it hands them on.
+ROWS_AT_A_TIME = 4096
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -45,6 +51,8 @@ _NS = {
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 _REF = re.compile(r"([A-Z]+)(\d+)")
+# Characters that XML can't hold are written by their code.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 def _column_index(ref: str) -> int:
@@ -57,63 +65,96 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    """All text of an inline or shared string item, rich-text runs joined."""
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def decode_first_sheet(data: bytes) -> tuple[str, list[tuple[int, list[str | None]]]]:
-    """Rows of a workbook's first sheet as ``(row_number, cell texts)``.
+    """All text of an inline or shared string item, rich-text runs joined and escaped characters restored."""
+    text = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
+
+
+def _elements(file, name: str) -> Iterator[ET.Element]:
+    """The elements called ``name`` of an XML file, each forgotten once the next is wanted."""
+    parents: list[ET.Element] = []
+    for event, node in ET.iterparse(file, events=("start", "end")):
+        if event == "start":
+            parents.append(node)
+        else:
+            parents.pop()
+            if node.tag == f"{{{_NS['m']}}}{name}":
+                yield node
+                parents[-1].clear()
+
+
+class _SharedTexts:
+    """A workbook's shared texts as one run of bytes, many times smaller than as Python strings."""
+
+    def __init__(self, items: Iterator[ET.Element]):
+        self.data, self.ends = bytearray(), array("Q", [0])
+        for item in items:
+            self.data += _text(item).encode("utf-8", "surrogatepass")
+            self.ends.append(len(self.data))
+
+    def __getitem__(self, i: int) -> str:
+        return self.data[self.ends[i] : self.ends[i + 1]].decode("utf-8", "surrogatepass")
+
+
+def _cell(node: ET.Element, shared: _SharedTexts | None) -> tuple[str | None, str]:
+    """A cell's text and kind: ``s`` text, ``n`` number, ``b`` boolean."""
+    kind = node.get("t", "n")
+    if kind == "inlineStr":
+        inline = node.find("m:is", _NS)
+        return (_text(inline) if inline is not None else None), "s"
+    v = node.find("m:v", _NS)
+    value = v.text if v is not None else None
+    if value is None or kind == "n":
+        return value, "n"
+    if kind == "s":
+        return shared[int(value)], "s"
+    if kind == "b":
+        return ("TRUE" if value == "1" else "FALSE"), "b"
+    return value, "s"
+
+
+def first_sheet(data: bytes) -> tuple[str, Iterator[tuple[int, list[str | None], list[str | None]]]]:
+    """A workbook's first sheet: its name, and its rows one by one as ``(row_number, cell texts, cell kinds)``.
 
     Reads cell values only: shared strings, inline strings, numbers and
     booleans as their stored text.  Gaps become None; trailing gaps are not
-    materialised.
+    materialised.  Only one row is held in memory at a time.
     """
     zf = zipfile.ZipFile(io.BytesIO(data))
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     first = wb.find("m:sheets/m:sheet", _NS)
-    sheet_name = first.get("name")
     rid = first.get(f"{{{_NS['r']}}}id")
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.findall("rel:Relationship", _NS) if r.get("Id") == rid)
     sheet_path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.findall("m:si", _NS)]
-    rows = []
-    root = ET.fromstring(zf.read(sheet_path))
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells: list[str | None] = []
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            idx = _column_index(ref) if ref else pos
-            kind = c.get("t", "n")
-            if kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            else:
-                v = c.find("m:v", _NS)
-                value = v.text if v is not None else None
-                if value is not None and kind == "s":
-                    value = shared[int(value)]
-                elif value is not None and kind == "b":
-                    value = "TRUE" if value == "1" else "FALSE"
-            while len(cells) < idx:
-                cells.append(None)
-            if len(cells) == idx:
-                cells.append(value)
-            else:
-                cells[idx] = value
-        while cells and cells[-1] is None:
-            cells.pop()
-        rows.append((int(row.get("r")), cells))
-    return sheet_name, rows
+
+    def rows():
+        shared = None
+        if "xl/sharedStrings.xml" in zf.namelist():
+            with zf.open("xl/sharedStrings.xml") as texts:
+                shared = _SharedTexts(_elements(texts, "si"))
+        with zf.open(sheet_path) as sheet:
+            for before, row in enumerate(_elements(sheet, "row")):
+                cells: list[str | None] = []
+                kinds: list[str | None] = []
+                for pos, c in enumerate(row.findall("m:c", _NS)):
+                    ref = c.get("r")
+                    at = _column_index(ref) if ref else pos
+                    value, kind = _cell(c, shared)
+                    if value is not None:
+                        missing = at + 1 - len(cells)
+                        cells += [None] * missing
+                        kinds += [None] * missing
+                        cells[at], kinds[at] = value, kind
+                yield int(row.get("r", before + 1)), cells, kinds
+
+    return first.get("name"), rows()
 
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Decode every matching workbook under ``path`` into cells, on executors.
 
-    Each file is read whole by one task and never split.  ``file_name`` is
+    Each file is decoded by one task, row by row, and never split.  ``file_name`` is
     the file's full path, as folders can hold files of the same name; only the first sheet of each workbook is read.
     """
     files = (
@@ -126,32 +167,69 @@ def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
     return decode_files(files)
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Cells of ``(path, content)`` workbook rows, decoded in Arrow batches."""
+def decode_files(files: DataFrame, kinds: bool = False) -> DataFrame:
+    """Cells of ``(path, content)`` workbook rows, a bounded number of sheet rows at a time.
+
+    With ``kinds`` a column of this name tells texts (``s``), numbers (``n``)
+    and booleans (``b``) apart.
+    """
+    texts = pa.list_(pa.string())
+    schema = pa.schema(
+        [("file_name", pa.string()), ("sheet_name", pa.string()), ("row_number", pa.int32()), ("cells", texts), ("kinds", texts)]
+    )
+    if not kinds:
+        schema = schema.remove(4)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sheets, numbers, cells = [], [], [], []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                sheet, rows = decode_first_sheet(content)
-                for n, values in rows:
-                    names.append(path)
-                    sheets.append(sheet)
-                    numbers.append(n)
-                    cells.append(values)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(names, pa.string()),
-                    pa.array(sheets, pa.string()),
-                    pa.array(numbers, pa.int32()),
-                    pa.array(cells, pa.list_(pa.string())),
-                ],
-                schema=pa.schema(
-                    [("file_name", pa.string()), ("sheet_name", pa.string()), ("row_number", pa.int32()), ("cells", pa.list_(pa.string()))]
-                ),
-            )
-
-    return files.mapInArrow(decode, CELLS_SCHEMA)
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                sheet, rows = first_sheet(content.as_py())
+                while part := list(islice(rows, ROWS_AT_A_TIME)):
+                    columns = [[path] * len(part), [sheet] * len(part), *zip(*part)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return files.mapInArrow(decode, T.StructType([*CELLS_SCHEMA, KINDS_FIELD]) if kinds else CELLS_SCHEMA)
+
+
+def read_tables(spark: SparkSession, path: str, glob: str = "*.xlsx", header_row: int = 1) -> dict[str, DataFrame]:
+    """The tables of all matching workbooks under ``path``, by lower-cased file stem.
+
+    Workbooks of one stem form one table, whatever their folders and the
+    order of their columns.  A column's type comes from the kinds of its cells
+    alone: ``double`` if all are numbers, ``boolean`` if all are booleans,
+    else text, which stays as it is.  ``_file`` names a row's workbook.
+    Blank rows are skipped.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    cells = saved(decode_files(files.select("path", "content"), kinds=True))
+    stem = F.lower(F.regexp_extract("file_name", r"([^/]+)\.[^./]+$", 1))
+    headers = cells.where(F.col("row_number") == header_row).select(
+        F.col("file_name").alias("_file"), stem.alias("_stem"), F.col("cells").alias("_header")
+    )
+    named = headers.select("_stem", F.posexplode("_header").alias("at", "name")).where("name IS NOT NULL")
+    columns: dict[str, list[str]] = {}
+    for r in named.groupBy("_stem", "name").agg(F.min("at").alias("at")).orderBy("_stem", "at", "name").collect():
+        columns.setdefault(r["_stem"], []).append(r["name"])
+    data = cells.where((F.col("row_number") > header_row) & (F.size("cells") > 0))
+    rows = data.join(headers, F.col("file_name") == F.col("_file"))
+    tables = {}
+    for source, names in columns.items():
+        own = rows.where(F.col("_stem") == source)
+
+        def value(name: str, of: str):
+            at = F.array_position("_header", name).cast("int")
+            return F.when(at > 0, F.try_element_at(of, F.nullif(at, F.lit(0))))
+
+        checks = [F.bool_and(value(n, "kinds") == k).alias(f"{k}{i}") for i, n in enumerate(names) for k in "nb"]
+        kinds = own.agg(*checks).first()
+        tables[source] = own.select(
+            *(
+                value(n, "cells").cast("double" if kinds[f"n{i}"] else "boolean" if kinds[f"b{i}"] else "string").alias(n)
+                for i, n in enumerate(names)
+            ),
+            "_file",
+        )
+    return tables
 
 
 def scan_cells(cells: DataFrame, sheet: str | None = "Sheet1", header_row: int = HEADER_ROW) -> DataFrame:

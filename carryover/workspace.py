@@ -28,6 +28,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,6 +94,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def file_access(path: str) -> tuple[pafs.FileSystem, str]:
+    """A file system that Python tasks on executors can use, and the path in it."""
+    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
 class _FS:
     """Thin access to the Hadoop filesystem that holds the workspace."""
 
@@ -319,9 +325,7 @@ class Workspace:
                     for f in df.schema.fields
                 ]
             )
-        base = self.export_dir(name)
-        versions = sorted(int(d[1:]) for d in self.fs.list_dirs(base) if d.startswith("v") and d[1:].isdigit())
-        path = f"{base}/v{(versions[-1] + 1) if versions else 1:08d}"
+        path = self.next_export(name)
         counted, obs = count_rows(out)
         writer = counted.write.mode("errorifexists").format(fmt)
         if fmt == "csv":
@@ -331,6 +335,12 @@ class Workspace:
         self.audit.append(("export", name, rows))
         return rows
 
+    def next_export(self, name: str) -> str:
+        """Folder for the next export of ``name``; it counts once it holds a ``_SUCCESS`` file."""
+        base = self.export_dir(name)
+        versions = [int(d[1:]) for d in self.fs.list_dirs(base) if d.startswith("v") and d[1:].isdigit()]
+        return f"{base}/v{max(versions, default=0) + 1:08d}"
+
     def export_path(self, name: str) -> str | None:
         """Folder of the current export of ``name``."""
         base = self.export_dir(name)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from carryover.operators import corrections, duplicates
 from carryover.sources.targets import TableTarget
 from carryover.workspace import Workspace
 
 STAGED = "AccountNumber string, Name string, Type string, source_table string, id string, success boolean, errors array<string>"
+STAGED_COLUMNS = [c.split()[0] for c in STAGED.split(", ")]
 HELD = "Id string, IsDeleted boolean, AccountNumber string, Name string, Type string"
 
 
@@ -54,6 +57,18 @@ def test_upsert_creates_corrects_and_then_rests(spark, tmp_path):
     assert target.read("Account").count() == 4
 
 
+def test_a_second_upsert_of_one_staging_creates_nothing(spark, tmp_path):
+    ws = Workspace.create(spark, str(tmp_path))
+    target = TableTarget(ws)
+    target.seed("Account", spark.createDataFrame([("1", False, "differs", "old name", "t")], HELD))
+    staged = _staging(spark, target).drop("id").selectExpr("*", "string(null) id").select(*STAGED_COLUMNS)
+    first, second = (corrections.upsert(ws, target, "Account", "AccountNumber", staged) for _ in range(2))
+    actions = [Counter(r.action for r in done.collect()) for done in (first, second)]
+    assert actions[0]["created"] == 2 and actions[0]["updated"] == 1
+    assert set(actions[1]) == {"unchanged", "conflict", "duplicate"}
+    assert target.read("Account").count() == 3
+
+
 def test_merge_moves_contacts_and_settles(spark, tmp_path):
     ws = Workspace.create(spark, str(tmp_path))
     accounts = spark.createDataFrame(

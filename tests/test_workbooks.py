@@ -64,7 +64,8 @@ def _folder(tmp_path):
 
 def test_decode_keeps_gaps_and_text(tmp_path):
     _write_xlsx(tmp_path / "a.xlsx", ROWS_A)
-    sheet, rows = workbooks.decode_first_sheet((tmp_path / "a.xlsx").read_bytes())
+    sheet, rows = workbooks.first_sheet((tmp_path / "a.xlsx").read_bytes())
+    rows = [(number, cells) for number, cells, _ in rows]
     assert sheet == "Sheet1"
     assert rows[3] == (4, ["073", "Acme & Co", "1.50", "2024-02-29", "TRUE", "dup header"])
     assert rows[4] == (5, [])
