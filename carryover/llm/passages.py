@@ -1,14 +1,11 @@
 """Removal of long passages that repeat across documents, wherever they stand in a text.
 
 A paragraph here is any run of 50 words, so a passage is found even in the
-middle of unrelated text.  A run is represented by its least five-word shingle
-(its MinHash), and this anchor is banded with a second one: the least shingle
-in a short stretch before it, or after it.  Texts meet where both values of a
-band agree, so a common phrase in different company brings nobody together.
-One of the two stretches lies within every run around the anchor, and each
-run has an anchor in each of several orders of the shingles, which makes up
-for changed words.  Runs that meet are compared by the shingles they share,
-and count as the same passage from a Jaccard similarity of 0.8.
+middle of unrelated text.  Every run is represented by its least five-word
+shingle (a MinHash of one value over a sliding run, about two for each 50
+words).  Two texts that share a run share its least shingle; runs that meet
+there are compared block by block, and count as the same passage from a
+Jaccard similarity of 0.8.
 """
 
 from __future__ import annotations
@@ -35,14 +32,8 @@ WIDTH = 2 * SIDE + SHINGLE
 ENOUGH = 41
 #: Distinct surroundings of a key that are compared in one go; more are dealt out in pairs of blocks.
 BLOCK = 2048
-#: Orders of the shingles in which runs are represented.  A word changed in the middle of 50 hides a
-#: passage from about a fifth of them.
-ORDERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-#: The second value of a band is the least of this many shingles, and how far from the anchor they begin,
-#: so that phrases of up to seven words don't fill a band.
-STRETCH, GAP = 10, 3
-#: Weight of a word in the hash of the words around a shingle, from one word to the next.
-WEIGHT = 0x9E3779B97F4A7C15
+#: Weights that make one hash of the words around a shingle.
+POWERS = np.cumprod(np.full(WIDTH, 0x9E3779B97F4A7C15, np.uint64))
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -69,46 +60,35 @@ def hashed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return h, shingles ^ (shingles >> np.uint64(32))
 
 
+def keys_at(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The keys of shingles; one more word on either side makes chance meetings in common phrases rarer."""
+    before, after = np.maximum(at - 1, 0), np.minimum(at + 1, len(shingles) - 1)
+    return (shingles[before] * np.uint64(31) + shingles[after]).view(np.int64)
+
+
 def around(h: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The word hashes from ``SIDE`` words before each shingle to as many after it, 0 outside the text."""
     padded = np.concatenate([np.zeros(SIDE, np.uint64), h, np.zeros(SIDE, np.uint64)])
     return np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[at]
 
 
-def hashes_around(h: np.ndarray) -> np.ndarray:
-    """For each shingle one hash of the words that :func:`around` gives, from running sums."""
-    padded = np.concatenate([np.zeros(SIDE, np.uint64), h, np.zeros(SIDE, np.uint64)])
-    up, down = (np.full(len(padded), w, np.uint64) for w in (WEIGHT, pow(WEIGHT, -1, 1 << 64)))
-    up[0] = down[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(padded * np.cumprod(up))])
-    near = (sums[WIDTH:] - sums[:-WIDTH]) * np.cumprod(down)[: len(sums) - WIDTH]
-    return ((near ^ (near >> np.uint64(29))) >> np.uint64(16)).astype(np.uint32).view(np.int32)
-
-
-def marks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Bands of the runs of a text: their keys, the anchors' places and the hashes of the words around these."""
+def marks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+    """Keys, word positions, surroundings (as one hash) and text length for the shingles that stand for the runs."""
     h, shingles = hashed(text)
     if len(h) < RUN:
         return None
-    low, reach = np.uint64(0xFFFFFFFF), GAP + STRETCH - 1
-    places, keys = [], []
-    for order in ORDERS:
-        mixed = shingles * np.uint64(order)
-        mixed ^= mixed >> np.uint64(31)
-        ranked = (mixed & ~low) | np.arange(len(shingles), dtype=np.uint64)
-        at = (np.unique(sliding_min(ranked, RUN - SHINGLE + 1)) & low).astype(np.int64)
-        outside = np.full(reach, np.iinfo(np.uint64).max)
-        least = sliding_min(np.concatenate([outside, mixed, outside]), STRETCH)
-        for side, start in ((3, at), (5, at + reach + GAP)):
-            keys.append((mixed[at] * np.uint64(side) + least[start]) * np.uint64(WEIGHT))
-            places.append(at)
-    at = np.concatenate(places)
-    return np.concatenate(keys).view(np.int64), at, hashes_around(h)[at]
+    low = np.uint64(0xFFFFFFFF)
+    ranked = (shingles & ~low) | np.arange(len(shingles), dtype=np.uint64)
+    at = (np.unique(sliding_min(ranked, RUN - SHINGLE + 1)) & low).astype(np.int64)
+    near = around(h, at) @ POWERS
+    return keys_at(shingles, at), at, (near ^ (near >> np.uint64(31))).view(np.int64), np.full(len(at), len(h))
 
 
 def marked(documents: DataFrame) -> DataFrame:
-    """One row for each band of a document's runs: ``key, doc_id, at, near``."""
-    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("near", pa.int32())])
+    """One row for each shingle that stands for a run: ``key, doc_id, at, near, words``."""
+    schema = pa.schema(
+        [("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("near", pa.int64()), ("words", pa.int32())]
+    )
 
     def make(batch: pa.RecordBatch) -> dict:
         ids, found = [], []
@@ -118,36 +98,39 @@ def marked(documents: DataFrame) -> DataFrame:
                 ids.append(np.full(len(m[0]), doc))
         if not found:
             return {f.name: [] for f in schema}
-        keys, at, near = (np.concatenate(x) for x in zip(*found))
-        return {"key": keys, "doc_id": np.concatenate(ids), "at": at.astype(np.int32), "near": near}
+        keys, at, near, words = (np.concatenate(x) for x in zip(*found))
+        return {"key": keys, "doc_id": np.concatenate(ids), "at": at.astype(np.int32), "near": near, "words": words.astype(np.int32)}
 
     return documents.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
-        by_batch(make, schema), "key long, doc_id long, at int, near int"
+        by_batch(make, schema), "key long, doc_id long, at int, near long, words int"
     )
 
 
-def same_passage(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which rows hold the same passage, and its first word and the word after it in ``own``.
+def shingled(words: np.ndarray) -> np.ndarray:
+    """Hashes of the shingles in each row of words, 0 where one reaches beyond the text."""
+    count = words.shape[1] - SHINGLE + 1
+    out, inside = np.zeros((len(words), count), np.uint64), np.ones((len(words), count), bool)
+    for k in range(SHINGLE):
+        part = words[:, k : k + count]
+        out = (out + part) * np.uint64(0x9E3779B97F4A7C15)
+        inside &= part != 0
+    return np.where(inside, (out >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
+
 
-    Each row has the words around a shared shingle.  Of the runs of 50 words
-    that contain it, those at the same place are compared by the shingles
-    they share.  With so few different ones, words inserted or deleted move
-    a shared shingle by one place at most.
+def same_passage(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows of ``a`` hold the same passage as those of ``b``, and its first word and the word after it.
+
+    Each row has the shingles around a shared one, ``b`` with a further place
+    on either side.  Of the runs of 50 words that contain the shared one,
+    those at the same place are compared by the shingles they share.  With so
+    few different ones, words inserted or deleted move a shared shingle by one
+    place at most.
     """
-    def shingled(words: np.ndarray) -> np.ndarray:
-        count = words.shape[1] - SHINGLE + 1
-        out, inside = np.zeros((len(words), count), np.uint64), np.ones((len(words), count), bool)
-        for k in range(SHINGLE):
-            part = words[:, k : k + count]
-            out = out * np.uint64(0x9E3779B97F4A7C15) + part
-            inside &= part != 0
-        return np.where(inside, out | np.uint64(1), 0)
-
-    a, b = shingled(own), np.pad(shingled(other), ((0, 0), (1, 1)))
     earlier, level, later = ((a == b[:, s : s + a.shape[1]]) & (a != 0) for s in range(3))
     equal = earlier | level | later
     width = RUN - SHINGLE + 1
-    sums = np.cumsum(np.pad(equal, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+    sums = np.zeros((len(a), a.shape[1] + 1), np.int16)
+    np.cumsum(equal, axis=1, out=sums[:, 1:])
     shared = sums[:, width:] - sums[:, :-width]
     # A shingle moved across the edge of the other run isn't in it.
     shared -= (earlier & ~level & ~later)[:, : 1 - width]
@@ -189,6 +172,8 @@ def compared(group: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple[np.
             values[k, rows] = pairs[rows * width + at + pad]
 
     look(np.arange(n))
+    own = shingled(words)
+    others = np.pad(own, ((0, 0), (1, 1)))
     out = []
     for t, count in enumerate(left[:-1]):
         rows = order[:count]
@@ -202,7 +187,7 @@ def compared(group: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple[np.
         rows, other = rows[near], other[near]
         if not len(rows):
             continue
-        same, a, b = same_passage(words[rows], words[other])
+        same, a, b = same_passage(own[rows], others[other])
         same &= (a < first[rows]) | (b > end[rows])
         rows, other, a, b = rows[same], other[same], a[same], b[same]
         first[rows], end[rows] = np.minimum(first[rows], a), np.maximum(end[rows], b)
@@ -212,23 +197,23 @@ def compared(group: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple[np.
 
 
 def surroundings(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The words around chosen shingles (``key, doc_id, at, near``), as two bytes each."""
-    spots = chosen.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("key", "at", "near")).alias("spots"))
+    """The words around chosen shingles (``key, doc_id, at``), as two bytes each."""
+    spots = chosen.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("key", "at")).alias("spots"))
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("around", pa.binary())])
 
     def make(batch: pa.RecordBatch) -> dict:
         out = {f.name: [] for f in schema}
         lists = batch["spots"]
         bounds, flat = lists.offsets.to_numpy(), lists.values
-        keys, places, hashes = (flat.field(c).to_numpy() for c in ("key", "at", "near"))
+        keys, places = flat.field("key").to_numpy(), flat.field("at").to_numpy()
         for i, (doc, text) in enumerate(zip(batch["doc_id"].to_pylist(), utf8(batch["text"]))):
             h, shingles = hashed(text)
-            key, at, near = (c[bounds[i] : bounds[i + 1]] for c in (keys, places, hashes))
+            key, at = keys[bounds[i] : bounds[i + 1]], places[bounds[i] : bounds[i + 1]]
             # Another text may have the same doc_id.
-            own = at < len(shingles)
-            if own.any():
-                own[own] = hashes_around(h)[at[own]] == near[own]
-            key, at = key[own], at[own]
+            key, at = key[at < len(shingles)], at[at < len(shingles)]
+            if len(at):
+                own = keys_at(shingles, at) == key
+                key, at = key[own], at[own]
             if len(at):
                 words = around(h, at)
                 short = np.where(words != 0, np.maximum(words >> np.uint64(48), 1), 0).astype(np.uint16)
@@ -265,19 +250,18 @@ def repeats(documents: DataFrame) -> DataFrame:
     copies = met.join(copied, (F.col("key") == F.col("_key")) & (F.col("near") == F.col("_near"))).where("doc_id > earlier_id").select(
         "doc_id",
         F.greatest(F.col("at") - SIDE, F.lit(0)).alias("first_word"),
-        (F.col("at") + SHINGLE + SIDE).alias("end_word"),
+        F.least(F.col("at") + SHINGLE + SIDE, F.col("words")).alias("end_word"),
         "earlier_id",
     )
 
-    # Both sides of the join are stored rows, so Spark can split a key with very many surroundings.
-    sizes = saved(firsts.groupBy(F.col("key").alias("_key")).count().where("count > 1"))
+    sizes = firsts.groupBy(F.col("key").alias("_key")).count().where("count > 1")
     several = saved(
-        firsts.join(sizes, F.col("key") == F.col("_key")).select("key", "near", "first.*", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+        firsts.join(sizes, F.col("key") == F.col("_key")).select("key", "first.*", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     )
     counts = several.where("blocks > 1").select(F.col("key").alias("_key"), "blocks").distinct()
     own = F.pmod(F.xxhash64("doc_id", "at"), F.col("blocks")).cast("int")
     dealt = (
-        surroundings(documents, several.select("key", "doc_id", "at", "near"))
+        surroundings(documents, several.select("key", "doc_id", "at"))
         .join(F.broadcast(counts), F.col("key") == F.col("_key"), "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("own", own)
@@ -317,14 +301,14 @@ def repeats(documents: DataFrame) -> DataFrame:
 
 
 def merged(spans: list[tuple[int, int]], words: int) -> list[tuple[int, int]]:
-    """Overlapping and touching spans as one, in order and within the text.
+    """Overlapping and touching spans as one, in order.
 
     Shingles are compared whole, so up to four words at the end of a passage
     may not be seen as part of it.  If less than a shingle would be left of the
     whole text, it is taken for a copy and goes entirely.
     """
     out: list[tuple[int, int]] = []
-    for first, end in sorted((first, min(end, words)) for first, end in spans):
+    for first, end in sorted(spans):
         if out and first <= out[-1][1]:
             out[-1] = (out[-1][0], max(out[-1][1], end))
         else:

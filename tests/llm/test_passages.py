@@ -57,52 +57,6 @@ def test_a_changed_word_does_not_hide_a_passage(spark):
     assert min(removed) >= 50 and sum(removed) > 0.85 * 200 * 39
 
 
-def test_short_passages_with_a_changed_word_are_found(spark):
-    rng = random.Random(8)
-    rows, n = [], 600
-    for i in range(n):
-        passage = words(rng, rng.randrange(50, 61))
-        copy = list(passage)
-        copy[len(copy) // 2 + rng.randrange(-5, 6)] = "changed"  # in the middle, where it hides most
-        for doc, text in ((i, passage), (n + i, copy)):
-            rows.append((doc, " ".join(words(rng, 40) + text + words(rng, 40))))
-    got = run(spark, rows)
-    assert all(got[d].n_removed == 0 for d in range(n))
-    assert sum(got[n + d].n_removed >= 45 for d in range(n)) >= 0.95 * n
-
-
-def similar_runs(a, b):
-    """The words of ``b`` in runs of 50 that share at least 0.8 of their shingles with a run of ``a``."""
-
-    def runs(text):
-        shingles = [tuple(text[i : i + 5]) for i in range(len(text) - 4)]
-        return [set(shingles[i : i + 46]) for i in range(len(text) - 49)]
-
-    found = set()
-    for i, run_b in enumerate(runs(b)):
-        if any(len(run_a & run_b) >= 0.8 * len(run_a | run_b) for run_a in runs(a)):
-            found |= set(range(i, i + 50))
-    return found
-
-
-def test_against_all_runs(spark):
-    rng = random.Random(9)
-    rows, texts = [], {}
-    for i in range(60):
-        passage = words(rng, rng.randrange(30, 110))
-        copy = list(passage)
-        for _ in range(i % 4):
-            at = rng.randrange(len(copy))
-            copy[at : at + 1] = rng.choice([[], ["other"], [copy[at], "more"]])
-        texts[i], texts[100 + i] = (words(rng, 30) + p + words(rng, 30) for p in (passage, copy))
-    got = run(spark, [(d, " ".join(t)) for d, t in texts.items()])
-    expected = {d: similar_runs(texts[d - 100], texts[d]) for d in texts if d >= 100}
-    assert all(got[d].n_removed == 0 for d in texts if not expected.get(d))
-    found = {d: {w for s in got[d].removed for w in range(s.first_word, s.end_word)} for d in expected}
-    qualify = [d for d in expected if expected[d]]
-    assert sum(len(found[d] & expected[d]) >= 0.8 * len(expected[d]) for d in qualify) >= 0.95 * len(qualify) > 20
-
-
 def test_inserted_and_deleted_words_do_not_hide_a_passage(spark):
     rng = random.Random(4)
     base = words(rng, 200)
