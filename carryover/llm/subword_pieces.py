@@ -15,7 +15,7 @@ import codecs
 import json
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -31,6 +31,8 @@ BLANK = "▁"
 UNKNOWN = " ⁇ "
 #: Characters whose matches are looked up at a time, so that very long words need little memory.
 WINDOW = 4096
+#: Texts that are encoded or decoded before their results are handed on.
+TEXTS = 1000
 
 
 def _mark_each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -246,6 +248,11 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
 
+def _in_parts(run: Callable) -> Callable:
+    """The same function for ``mapInArrow`` on fewer texts at a time, as ids take more room than their text."""
+    return lambda batches: run(b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS))
+
+
 def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of every text, one row per input row.
 
@@ -260,7 +267,7 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
         return {"doc_id": batch["doc_id"], "ids": _lists([one(t or "") for t in batch["text"].to_pylist()])}
 
     return documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text").mapInArrow(
-        by_batch(make, schema), "doc_id long, ids array<int>"
+        _in_parts(by_batch(make, schema)), "doc_id long, ids array<int>"
     )
 
 
@@ -275,4 +282,6 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         texts = [one(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:])]
         return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
 
-    return encoded.select("doc_id", "ids").mapInArrow(by_batch(make, schema), "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(
+        _in_parts(by_batch(make, schema)), "doc_id long, ids array<int>, text string"
+    )
