@@ -26,7 +26,7 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def _orderable(t: T.DataType) -> bool:
+def orderable(t: T.DataType) -> bool:
     """Whether ``min``/``max`` apply: not for maps or nested values."""
     return not isinstance(t, (T.MapType, T.ArrayType, T.StructType, T.BinaryType, T.VariantType))
 
@@ -45,7 +45,7 @@ def profile(df: DataFrame, approx_unique: bool = False, rsd: float = 0.05) -> Da
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = col(f.name)
-        if _orderable(f.dataType):
+        if orderable(f.dataType):
             aggs += [F.min(c).cast("string").alias(f"_min{i}"), F.max(c).cast("string").alias(f"_max{i}")]
         aggs.append(F.count(c).alias(f"_nn{i}"))
         if approx_unique:
@@ -58,8 +58,8 @@ def profile(df: DataFrame, approx_unique: bool = False, rsd: float = 0.05) -> Da
         fields = [
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("column_type"),
-            (F.col(f"_min{i}") if _orderable(f.dataType) else F.lit(None).cast("string")).alias("min"),
-            (F.col(f"_max{i}") if _orderable(f.dataType) else F.lit(None).cast("string")).alias("max"),
+            (F.col(f"_min{i}") if orderable(f.dataType) else F.lit(None).cast("string")).alias("min"),
+            (F.col(f"_max{i}") if orderable(f.dataType) else F.lit(None).cast("string")).alias("max"),
             rows.alias("count"),
             F.when(rows > 0, F.round(nulls * 100.0 / rows, 2)).cast("double").alias("null_percentage"),
         ]

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import duplicates as dup
-from ..operators import corrections, loading, mapping, profiling, quality, reports, responses, staging, trial_loads
+from ..operators import corrections, loading, mapping, profiling, quality, reports, responses, rollback, staging, trial_loads
+from ..operators.profile_history import add_profiles, profile_through
 from ..sources import snapshots, workbooks
 from ..sources.targets import TableTarget, snapshot_target
 from ..workspace import Workspace
@@ -278,6 +279,14 @@ def account_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return plan.select(KEY, "action", "changed_fields")
 
 
+def load_rollback(spark: SparkSession, tables: str) -> DataFrame:
+    """Undo all earlier Account loads, but for records that people have since used or edited."""
+    ws = _workspace_with_inputs(spark, tables)
+    stg = stage_source(ws, spark, tables, CONTRACTORS)
+    responses, contacts = (read_table(spark, tables, t) for t in ("create_responses", "tgt_contact"))
+    return rollback.roll_back(ws, _table_target(ws, spark, tables), OBJECT, KEY, responses, contacts, stg)
+
+
 def merge_target_accounts(spark: SparkSession, tables: str) -> DataFrame:
     """Merge live Account records that share a business key, and move their contacts."""
     accounts, contacts = (read_table(spark, tables, t) for t in ("tgt_account", "tgt_contact"))
@@ -409,6 +418,13 @@ def profile_all_sources(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.profile_tables({name: read_table(spark, tables, name) for name in SOURCES})
 
 
+def profile_history(spark: SparkSession, tables: str) -> DataFrame:
+    """How the mine register's columns looked at the end of each year, from one kept profile per year."""
+    ws = Workspace.create(spark)
+    add_profiles(ws, "mine_profiles", read_table(spark, tables, "src_mines"), F.year("status_date"))
+    return profile_through(ws.table("mine_profiles")).withColumnRenamed("through", "through_year")
+
+
 # -- source and target quality ---------------------------------------------
 def target_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Business keys held by more than one target Account record."""
