@@ -26,7 +26,6 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -38,6 +37,8 @@ from pyspark.sql import types as T
 
 from ..functions import col
 from ..workspace import Workspace, file_access, saved, shared_root
+from .record_source import record_source
+from .snapshots import merge_snapshot
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -240,8 +241,12 @@ class RecordClient(Protocol):
         """Names of the parts in which the object's records can be read, such as cursors or id ranges."""
         ...
 
-    def read(self, obj: str, page: str) -> Iterable[dict]:
-        """All records of one part, deleted ones included; times as ISO text."""
+    def read(self, obj: str, page: str, since: str | None = None) -> Iterable[dict]:
+        """All records of one part, deleted ones included; times as ISO text.
+
+        With ``since``, given only when a reader asks for changes, those
+        changed at that time or later are enough.
+        """
         ...
 
 
@@ -269,24 +274,17 @@ class ClientTarget:
         self.per_second = per_second
 
     def read(self, obj: str) -> DataFrame | None:
-        """Every record of ``obj``, its pages read on executors by as many clients at once; None if it has none."""
-        client, make_client = self.make_client(), self.make_client
-        schema = client.schema(obj)
-        if schema is None:
-            return None
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = None
-            for batch in batches:
-                for page in batch.column("page").to_pylist():
-                    own = own or make_client()
-                    records = iter(own.read(obj, page))
-                    while part := [json.dumps(r, default=str) for r in islice(records, 1000)]:
-                        yield pa.RecordBatch.from_arrays([pa.array(part, pa.string())], names=["record"])
+        """Every record of ``obj``, its pages read on executors by several clients at once; None if it has none.
 
+        A condition on ``LastModifiedDate`` is passed on to the clients.  For
+        this, Spark's filter pushdown to Python sources is switched on.
+        """
+        if self.make_client().schema(obj) is None:
+            return None
         spark = SparkSession.active()
-        pages = spark.createDataFrame([(p,) for p in client.pages(obj)], "page string").repartition(self.partitions)
-        return pages.mapInArrow(fetch, "record string").select(F.from_json("record", schema).alias("r")).select("r.*")
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
+        spark.dataSource.register(record_source(self.make_client, self.partitions))
+        return spark.read.format("records").option("object", obj).load()
 
     def create(self, obj: str, records: DataFrame, key: str, token: str) -> DataFrame:
         """Send every record once and answer with outcomes, read from the run's journal.
@@ -380,3 +378,26 @@ def snapshot_target(
         rows.append((obj, name, int(written or 0)))
     return spark.createDataFrame(rows, "object string, table_name string, row_count bigint")
 
+
+
+def refresh_snapshot(ws: Workspace, read_object: Callable[[str], DataFrame | None], obj: str) -> int:
+    """Bring ``tgt_<object>`` up to date and return how many records were fetched.
+
+    Only records changed since the newest one of the snapshot are asked for;
+    without a snapshot, or without times in it, all are.  Records marked as
+    deleted count as changed; ones that are gone altogether stay in the
+    snapshot until the next full one.
+    """
+    name, records = f"tgt_{obj.lower()}", read_object(obj)
+    if records is None:
+        return ws.replace(name, ws.spark.createDataFrame([], "Id string"), step="target_snapshot")
+    last = None
+    if ws.has_table(name) and "LastModifiedDate" in ws.table(name).columns:
+        last = ws.table(name).agg(F.max("LastModifiedDate")).first()[0]
+    if last is None:
+        return ws.replace(name, records, step="target_snapshot")
+    # Records of the same moment may have come since, so they are fetched again.
+    fetched = ws.write_version(f"{name}_changes", records.where(F.col("LastModifiedDate") >= F.lit(last)), step="target_changes")
+    if fetched:
+        ws.write_version(name, merge_snapshot(ws.table(name), ws.table(f"{name}_changes")), step="target_refresh")
+    return fetched
