@@ -68,16 +68,17 @@ def upsert_plan(stg: DataFrame, tgt: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert(ws, target, obj: str, key: str, stg: DataFrame) -> DataFrame:
+def upsert(ws, target, obj: str, key: str, stg: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Create the missing records of a staging and correct those that disagree.
 
     The plan is saved before anything is written and returned afterwards.
     Keys are looked up in the target as it is now, not as it was when ``stg``
     was staged, so a second call finds the records that the first one made and
-    creates and corrects nothing.
+    creates and corrects nothing.  A caller that has just brought a snapshot up
+    to date passes it as ``records``, so that the target isn't read again.
     """
     name = f"upsert_{obj.lower()}"
-    records = target.read(obj)
+    records = target.read(obj) if records is None else records
     if records is None:
         records = stg.sparkSession.createDataFrame([], "Id string")
     else:
