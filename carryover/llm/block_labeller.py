@@ -8,13 +8,14 @@ generated pages whose blocks are known to belong to the article or not.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from random import Random
 from zlib import crc32
 
 import numpy as np
 
-from .html_blocks import Block, read_blocks
+from .html_blocks import NAME, Block, read_blocks
 
 PATH, WORDS, FIGURES, HIDDEN = 128, 32, 4, 24
 WIDTH = PATH + WORDS + FIGURES
@@ -38,18 +39,32 @@ AROUND = [
     ('<ol class="comment-list"><li>', "reply thanks"), ('<div id="disqus"><p>', "comment"),
     ('<div class="related"><ul><li>', "read more"), ('<div class="share social">', "share tweet"), ('<div class="tags">', "tags"),
 ]
+ATTRIBUTES = re.compile(r' (class|id|role)="[^"]*"')
 #: What may also stand inside the article element without being part of the article.
 INSIDE = [i for i, (opening, _) in enumerate(AROUND) if any(w in opening for w in ("ad", "comment", "related", "share", "form", "aside", "promo"))]
 
 
-def made_page(rng: Random) -> tuple[str, set[str]]:
-    """A page in a random layout, and the texts of the blocks that are its article."""
+#: The names that mean something; a page's own inventions would only disturb.
+TELLING = {f".{n}" for o in [*ARTICLES, *(o for o, _ in AROUND)] for names in re.findall(r'"([^"]*)"', o) for n in NAME.findall(names)}
+#: Articles that nothing but their text, place and links tells from the rest.
+UNNAMED = ["<div>", '<div class="{}">', '<div id="{}">', '<section class="{}">', "<table><tr><td>", '<div class="{}"><div class="{}">', ""]
+
+
+def made_page(rng: Random, unnamed: float = 0.0) -> tuple[str, set[str]]:
+    """A page in a random layout, and the texts of the blocks that are its article.
+
+    ``unnamed`` is the share of pages whose article stands in an element
+    without a telling name.  Half of these have no telling names at all.
+    """
     stems = ["".join(rng.choice("aeiounrstlmdé") for _ in range(rng.randrange(2, 9))) for _ in range(60)]
     main: set[str] = set()
     number = iter(range(10**6))
+    strange = rng.random() < unnamed if unnamed else False
+    nameless = strange and rng.random() < 0.5
+    tables = nameless and rng.random() < 0.3
 
-    def text(longest: int, extra: str = "") -> str:
-        words = [rng.choice(stems) for _ in range(max(1, int(longest ** rng.random())))] + rng.sample(extra.split(), min(2, len(extra.split())))
+    def text(longest: int, extra: str = "", least: int = 1) -> str:
+        words = [rng.choice(stems) for _ in range(max(least, int(longest ** rng.random())))] + rng.sample(extra.split(), min(2, len(extra.split())))
         rng.shuffle(words)
         return f"{' '.join(words)} {next(number)}"  # the number tells equal texts apart
 
@@ -58,18 +73,25 @@ def made_page(rng: Random) -> tuple[str, set[str]]:
 
     def around(i: int) -> str:
         opening, extra = AROUND[i]
+        if nameless:
+            opening = "<table><tr><td>" if tables else ATTRIBUTES.sub("", opening)
         last = opening.split("<")[-1].split()[0].rstrip(">")
-        item = lambda: f'<a href="/x">{text(4, extra)}</a>' if rng.random() < (0.7 if last == "li" else 0.15) else text(40, extra)
+        item = lambda: f'<a href="/x">{text(4, extra)}</a>' if rng.random() < (0.7 if last == "li" else 0.15) else text(8 if strange else 40, extra)
         return opening + f"</{last}><{last}>".join(item() for _ in range(rng.randrange(1, 7 if last in ("li", "p") else 2))) + closing(opening)
 
     def article() -> str:
-        opening, parts = rng.choice(ARTICLES), []
-        for k in range(rng.choice([1, 2, 4, 8, 16, 32, 64])):
-            own = text(400)
+        opening, parts = "<table><tr><td>" if tables else rng.choice(UNNAMED if strange else ARTICLES), []
+        while "{}" in opening:
+            opening = opening.replace("{}", rng.choice(stems), 1)
+        for k in range(rng.choice([2, 2, 3, 4, 8, 16, 32] if strange else [1, 2, 4, 8, 16, 32, 64])):
+            # Without names, long texts are what tells an article; its headings stay short.
+            own = text(400, least=15 if strange and k and rng.random() < 0.85 else 1)
             main.add(own)
             tag = "h1" if k == 0 and rng.random() < 0.6 else rng.choice(["p"] * 12 + ["h2", "h3", "li", "blockquote", "pre", "td", "div"])
             wrap = {"li": "<ul><li>{}</li></ul>", "td": "<table><tr><td>{}</td></tr></table>"}.get(tag, f"<{tag}>{{}}</{tag}>")
             parts.append(wrap.format(f"<b>{own}" if rng.random() < 0.05 else f'<a href="/y">{own}</a>' if rng.random() < 0.03 else own))
+            if rng.random() < 0.04:
+                parts.append(parts[-1] * rng.randrange(1, 20))  # verses and lists repeat themselves
             if rng.random() < 0.04:
                 parts.append(around(rng.choice(INSIDE)))
         return opening + "".join(parts) + closing(opening)
@@ -86,11 +108,12 @@ def _place(name: str, width: int) -> int:
 
 
 def vectors(blocks: list[Block]) -> np.ndarray:
-    """One row of inputs for each block: the tag path, all words, and length, links, digits and bias."""
+    """One row of inputs for each block: the tag path with its telling names, all words, and length, links, digits and bias."""
     out = np.zeros((len(blocks), WIDTH), np.float32)
     for row, b in zip(out, blocks):
         for name in b.path:
-            row[_place(name, PATH)] = 1.0
+            if name[0] != "." or name in TELLING:
+                row[_place(name, PATH)] = 1.0
         words = b.text.split()
         for w in words:
             row[PATH + crc32(w.encode()) % WORDS] += 1.0
@@ -221,11 +244,11 @@ class Labeller:
 
 
 @lru_cache(maxsize=1)
-def trained(pages: int = 1600, rounds: int = 10) -> Labeller:
+def trained(pages: int = 2400, rounds: int = 10) -> Labeller:
     """The labeller, trained on generated pages; the same one each time."""
     rng, inputs, labels = Random(11), [], []
     for _ in range(pages):
-        html, main = made_page(rng)
+        html, main = made_page(rng, unnamed=0.5)
         blocks = read_blocks(html)
         inputs.append(vectors(blocks))
         labels.append(np.array([b.text in main for b in blocks]))

@@ -18,7 +18,7 @@ def extract(pages: DataFrame) -> DataFrame:
     page without an article, or with NULL as ``html``, gives empty text.
     Columns other than ``page_id, url, html`` are ignored.
 
-    The labeller is trained once on the driver, in about 20 seconds, and
+    The labeller is trained once on the driver, in about 30 seconds, and
     goes with the tasks; it is about 150 kB whatever the number of pages.
     """
     labeller = trained()

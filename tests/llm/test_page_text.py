@@ -1,8 +1,10 @@
 """Main text of pages whose layout the labeller was not trained on, and of broken markup."""
 
+import re
 from random import Random
 
 import numpy as np
+import pytest
 
 from carryover.llm import block_labeller, page_text
 from carryover.llm.html_blocks import read_blocks
@@ -28,6 +30,32 @@ def test_article_without_its_surroundings(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+# Made-up news text for pages written by hand.
+FIRST = "The committee met on Tuesday to discuss the new bridge across the river, which has been closed since the flood in March."
+SECOND = "Engineers said that repairs would take at least six months, and that the cost had doubled since the first estimate was made."
+BODIES = {
+    "no end of head": "<html><head><title>T</title><body><nav><a href=/>Home</a></nav><article><p>{}</p><p>{}</p></article></body></html>",
+    "drawing": "<html><head></head><body><article><p>{} <svg/></p><p>{}</p></article></body></html>",
+    "unknown class": '<body><nav><ul><li><a href=/>Home</a></li><li><a href=/b>About</a></li></ul></nav><div class="prose"><h1>Bridge repairs</h1><p>{}</p><p>{}</p></div>'
+    "<footer>© 2020 Example</footer></body>",
+    "table layout": "<body><table><tr><td><a href=/>Home</a></td></tr><tr><td><p>{}</p><p>{}</p></td></tr><tr><td>Copyright 2001</td></tr></table></body>",
+    "no class": "<body><div><a href=/>Home</a> <a href=/b>About</a></div><div><p>{}</p><p>{}</p></div><div>Copyright 2020 Example</div></body>",
+}
+HEADING = re.compile("<h1>(.*?)</h1>")
+
+
+@pytest.mark.parametrize("body", BODIES.values(), ids=BODIES)
+def test_unfamiliar_pages(body):
+    blocks = read_blocks(body.format(FIRST, SECOND))
+    said = block_labeller.trained().is_main([block_labeller.vectors(blocks)])[0]
+    assert [b.text for b, main in zip(blocks, said) if main] == [*HEADING.findall(body), FIRST, SECOND]
+
+
+def test_unclosed_elements_share_their_paths():
+    blocks = read_blocks("<div class=a>x " * 100_000)
+    assert len(blocks) == 100_000 and len({id(b.path) for b in blocks}) == 1
+
+
 def test_labels_of_unseen_pages():
     rng, right, total = Random(77), 0, 0
     labeller = block_labeller.trained()
