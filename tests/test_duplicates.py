@@ -7,6 +7,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from carryover.plans import jobs
+from carryover.functions import trigrams
 from carryover.operators import duplicates as dup
 from carryover.operators.ranking import row_number_within
 
@@ -225,3 +226,15 @@ def test_each_group_keeps_one_row_when_a_second_source_is_staged(spark, odd_tabl
     free = F.count(F.when(F.col("errors").isNull(), 1))
     groups = stg.where("Name IS NOT NULL").groupBy("Name").agg(F.count("*").alias("n"), free.alias("free")).where("n > 1")
     assert groups.count() > 1000 and groups.where("free != 1").count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_similar_name_index_is_never_broadcast(spark):
+    """The index holds dozens of rows per name, whatever size Spark estimates from the names."""
+    names = spark.createDataFrame([(f"company {i}",) for i in range(20)], "name string")
+    sets = names.select("name", trigrams(F.col("name")).alias("grams"))
+    plan = _plan(dup._minhash_candidates(sets, 0.8, 0.99))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
