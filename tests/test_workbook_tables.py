@@ -64,3 +64,14 @@ def test_a_new_export_replaces_the_workbooks(spark):
         assert reports.export_workbooks(ws, "r", rows, rows=1) == n
     back = reports.exported_workbooks(ws, "r", rows.schema)
     assert sorted(map(tuple, back.collect())) == [(1, "0"), (2, "1")]
+
+
+def test_exported_workbooks_are_read_in_one_go(spark):
+    """However many workbooks a report fills, their rows are scanned once, not once for each workbook."""
+    ws = Workspace.create(spark)
+    rows = spark.range(6).selectExpr("string(id) id", "id % 2 = 0 even", "int(id) n", "id / 4 share", "if(id = 3, null, ' 0' || id) code")
+    reports.export_workbooks(ws, "r", rows, rows=2)
+    back = reports.exported_workbooks(ws, "r", rows.schema)
+    assert "Union" not in back._jdf.queryExecution().executedPlan().toString()
+    assert back.drop("workbook").schema.simpleString() == rows.schema.simpleString()
+    assert sorted(map(tuple, back.drop("workbook").collect())) == sorted(map(tuple, rows.collect()))
