@@ -101,9 +101,7 @@ def chance_of_at_most(k: Column, n: Column, rate: float) -> Column:
     )
 
 
-def certified_cutoffs(
-    signals: DataFrame, labels: DataFrame, false_rejections: float, doubt: float, max_holdout: int
-) -> DataFrame:
+def certified_cutoffs(signals: DataFrame, labels: DataFrame, false_rejections: float, doubt: float) -> DataFrame:
     """The cutoff of each signal per language, as ``stratum`` and one column per signal.
 
     The cutoffs of a signal are tested from lenient to strict and testing
@@ -112,15 +110,12 @@ def certified_cutoffs(
     tells bad from good documents is taken.  Languages whose holdout is too
     small to prove anything get no row and reject nothing.
 
-    A language needs dozens of labelled documents for a proof, so there are
-    far fewer rows than ``max_holdout``, whatever the size of the corpus.
+    Every labelled document counts.  They are reduced to counts per language,
+    signal and level before any test, so there is one row per language at most.
     """
     judged = labels.where("doc_id is not null and quality is not null").select(
         F.col("doc_id").cast("long").alias("_id"), F.col("quality").cast("int").alias("quality")
     )
-    # A hash picks the holdout, so a retried task picks the same rows.
-    part = min(1.0, max_holdout / max(1, judged.count()))
-    judged = judged.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(part * 1_000_000))
     held = signals.join(judged, F.col("doc_id") == F.col("_id")).select(
         F.coalesce("lang", F.lit("")).alias("stratum"),
         "quality",
@@ -169,7 +164,6 @@ def judge(
     labels: DataFrame,
     false_rejections: float = 0.1,
     doubt: float = 0.05,
-    max_holdout: int = 1_000_000,
 ) -> DataFrame:
     """Decide for every document whether it is kept.
 
@@ -177,15 +171,15 @@ def judge(
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``,
     ``kept`` and the shares that the cutoffs apply to.  With probability
     ``1 - doubt`` the cutoffs of all languages together reject at most
-    ``false_rejections`` of the good documents of each.  At most about
-    ``max_holdout`` labelled documents are used.
+    ``false_rejections`` of the good documents of each.  All labelled
+    documents are used.
 
     A NULL text has no words and fails the base rules.  Documents without a
     language form a stratum of their own.  Without labels only the base
     rules apply.  Columns other than ``doc_id, text, lang`` are ignored.
     """
     signals = saved(with_signals(documents))
-    cutoffs = certified_cutoffs(signals, labels, false_rejections, doubt, max_holdout)
+    cutoffs = certified_cutoffs(signals, labels, false_rejections, doubt)
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     over = F.lit(False)
     for s in SIGNALS:

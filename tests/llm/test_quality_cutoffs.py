@@ -46,6 +46,22 @@ def test_binomial_chance(spark):
         assert math.isclose(got, exact, rel_tol=1e-6)
 
 
+def test_every_label_counts(spark):
+    """A small language has just enough labelled documents for a proof, beside more than a million of another."""
+    rare, bad = F.col("id") < 220, F.col("id") % 4 == 0
+    rows = spark.range(1_300_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(rare, "rare").otherwise("common").alias("lang"),
+        F.when(bad, 0.5).otherwise(0.0).alias("symbol_share"),
+        F.lit(0.0).alias("repeated_line_share"),
+        F.lit(0.0).alias("repeated_word_share"),
+    )
+    labels = spark.range(1_300_000).select(F.col("id").alias("doc_id"), (~bad).cast("int").alias("quality"))
+    found = {r.stratum: r.max_symbol_share for r in quality.certified_cutoffs(rows, labels, 0.1, 0.05).collect()}
+    assert found.keys() == {"common", "rare"}
+    assert all(0 <= cutoff < 0.5 for cutoff in found.values())
+
+
 def test_cutoffs_reject_noise_and_keep_good_documents(spark):
     """Made-up texts: one in four is full of symbols; a small language proves nothing and keeps all."""
     rng = random.Random(2)
