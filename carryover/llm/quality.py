@@ -9,7 +9,7 @@ good documents.
 
 from __future__ import annotations
 
-from math import log
+from math import log, pi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,15 +89,29 @@ def with_signals(documents: DataFrame) -> DataFrame:
     )
 
 
+def _log_factorial(n: Column) -> Column:
+    """ln(n!) by Stirling's series, for ``n`` from the hundreds."""
+    n = n.cast("double")
+    return n * F.log(n) - n + F.log(2 * pi * n) / 2 + 1 / (12 * n)
+
+
 def chance_of_at_most(k: Column, n: Column, rate: float) -> Column:
-    """P(X <= k) for X binomial with ``n`` tries at ``rate``, summed term by term; 1 where k is at or above its mean."""
-    start = F.struct((n * log(1 - rate)).alias("term"), F.lit(0.0).alias("total"))
+    """P(X <= k) for X binomial with ``n`` tries at ``rate``, summed term by term; 1 where k is at or above its mean.
+
+    Terms more than ten standard deviations below ``k`` add nothing that a
+    double can hold, so the sum stays short for millions of tries.
+    """
+    far = k - F.ceil(10 * F.sqrt(n * rate))
+    first = F.when(far < 1000, F.lit(0)).otherwise(far).cast("long")
+    ways = F.when(first == 0, F.lit(0.0)).otherwise(_log_factorial(n) - _log_factorial(first) - _log_factorial(n - first))
+    term = ways + first * log(rate) + (n - first) * log(1 - rate)
+    start = F.struct(term.alias("term"), F.lit(0.0).alias("total"))
     odds = log(rate / (1 - rate))
     step = lambda s, i: F.struct(
         (s["term"] + F.log((n - i) / (i + 1.0)) + odds).alias("term"), (s["total"] + F.exp(s["term"])).alias("total")
     )
     return F.when(k >= n * rate, F.lit(1.0)).otherwise(
-        F.aggregate(F.sequence(F.lit(0).cast("long"), k), start, step)["total"]
+        F.aggregate(F.sequence(first, k), start, step)["total"]
     )
 
 

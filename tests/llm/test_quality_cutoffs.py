@@ -46,6 +46,15 @@ def test_binomial_chance(spark):
         assert math.isclose(got, exact, rel_tol=1e-6)
 
 
+def test_binomial_chance_of_very_many_tries(spark):
+    """Beyond a million tries the sum leaves out terms that add nothing."""
+    for k, n, p in [(160_000, 5_000_000, 0.0325), (33_180_000, 1_000_000_000, 0.0332), (50_000, 3_000_000, 0.0333)]:
+        log_term = lambda i: math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log(1 - p)
+        exact = sum(math.exp(log_term(i)) for i in range(k - 100_000 if k > 100_000 else 0, k + 1))
+        got = spark.range(1).select(quality.chance_of_at_most(F.lit(k).cast("long"), F.lit(n).cast("long"), p)).first()[0]
+        assert math.isclose(got, exact, rel_tol=1e-4), (k, n)
+
+
 def test_every_label_counts(spark):
     """A small language has just enough labelled documents for a proof, beside more than a million of another."""
     rare, bad = F.col("id") < 220, F.col("id") % 4 == 0
