@@ -238,3 +238,11 @@ def test_similar_name_index_is_never_broadcast(spark):
     sets = names.select("name", trigrams(F.col("name")).alias("grams"))
     plan = _plan(dup._minhash_candidates(sets, 0.8, 0.99))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_company_names_are_never_broadcast(spark, monkeypatch):
+    plans, components = [], dup.components
+    monkeypatch.setattr(dup, "components", lambda links: plans.append(_plan(links)) or components(links))
+    names = spark.createDataFrame([(f"long company name {i}", "a") for i in range(20)], "name string, source string")
+    assert dup.company_clusters(names).count() == 20
+    assert plans and "Broadcast" not in plans[0]
