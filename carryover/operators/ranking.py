@@ -38,14 +38,9 @@ def row_number_within(
     column that tells them apart if many can tie.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(
-        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
-        *[c.alias(f"_o{i}") for i, c in enumerate(order)],
-    )
-    spread = saved(
-        df.withColumn("_key", key).repartitionByRange(n, "_key").withColumn("_part", F.spark_partition_id())
-    )
-    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy("_key")))
+    # The sort key is computed wherever rows are sorted, as carrying it along would double their size.
+    spread = saved(df.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id()))
+    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
 
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
