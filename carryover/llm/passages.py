@@ -31,7 +31,9 @@ WIDTH = 2 * SIDE + SHINGLE
 #: Shingles two runs must share: 41 of 51 different ones are a Jaccard similarity of 0.80, 40 of 52 are 0.77.
 ENOUGH = 41
 #: Distinct surroundings of a key that are compared in one go; more are dealt out in pairs of blocks.
-BLOCK = 2048
+BLOCK = 4096
+#: From this many surroundings on, a key is compared on its own, one earlier row against all later ones at a time.
+LARGE = 512
 #: Weights that make one hash of the words around a shingle.
 POWERS = np.cumprod(np.full(WIDTH, 0x9E3779B97F4A7C15, np.uint64))
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -140,6 +142,71 @@ def same_passage(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.nda
     return good.any(axis=1), np.argmax(covered, axis=1), WIDTH - np.argmax(covered[:, ::-1], axis=1)
 
 
+def may_share_run(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether rows have enough equal shingles within a run to be worth a close look.
+
+    Shingles stand in columns, one row of the array for each place, so that
+    many rows are counted at once; ``other`` has one more place on either side.
+    """
+    equal = (own == other[:-2]) | (own == other[1:-1]) | (own == other[2:])
+    equal &= own != 0
+    # The sums over a run, put together from those over 1, 2, 4 ... places.
+    width, covered, at, shared = RUN - SHINGLE + 1, 1, 0, 0
+    runs, sums = len(own) - width + 1, equal.view(np.uint8)
+    while covered <= width:
+        if width & covered:
+            shared = shared + sums[at : at + runs]
+            at += covered
+        if 2 * covered <= width:
+            sums = sums[:-covered] + sums[covered:]
+        covered *= 2
+    return shared.max(axis=0) >= ENOUGH
+
+
+def compared_large(doc: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same as :func:`compared` for a single large group.
+
+    Most rows of such a group agree near the shared shingle without sharing a
+    whole run, so equal shingles are counted before any close look.
+    """
+    n, pad, places = len(doc), SHINGLE + 1, WIDTH - SHINGLE + 1
+    wide = np.pad(words, ((0, 0), (pad, pad + 1))).astype(np.int64)
+    pairs = (wide[:, :-1] << 16) | wide[:, 1:]
+    shingles, inside = np.zeros((places + 2, n), np.uint32), np.ones((places, n), bool)
+    for k in range(SHINGLE):
+        part = words[:, k : k + places].T
+        shingles[1:-1] = shingles[1:-1] * np.uint32(0x9E3779B1) + part
+        inside &= part != 0
+    shingles[1:-1] = np.where(inside, shingles[1:-1] | np.uint32(1), 0)
+    first, end = np.full(n, SIDE), np.full(n, SIDE + SHINGLE)
+    spots, values = np.zeros((4, n), np.int64), np.zeros((4, n), np.int64)
+
+    def look(rows: np.ndarray) -> None:
+        at = np.stack((end[rows], end[rows] + 3, first[rows] - 2, first[rows] - 5)) + pad
+        value = pairs[rows, at]
+        spots[:, rows], values[:, rows] = at - 1, np.where(value, value, -1)
+
+    look(np.arange(n))
+    out = []
+    for t, start in enumerate(np.searchsorted(doc, doc, side="right")):
+        at, value = spots[:, start:], values[:, start:]
+        near = pairs[t].take(at) == value
+        near |= pairs[t, 1:].take(at) == value
+        near |= pairs[t, 2:].take(at) == value
+        rows = np.flatnonzero(near.any(axis=0)) + start
+        if len(rows):
+            rows = rows[may_share_run(shingles[1:-1].take(rows, axis=1), shingles[:, t, None])]
+        if not len(rows):
+            continue
+        same, a, b = same_passage(words[rows], words[t : t + 1])
+        same &= (a < first[rows]) | (b > end[rows])
+        rows, a, b = rows[same], a[same], b[same]
+        first[rows], end[rows] = np.minimum(first[rows], a), np.maximum(end[rows], b)
+        look(rows)
+        out.append((rows, a, b, np.full(len(rows), t)))
+    return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 4
+
+
 def compared(group: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hold every row against all rows of its group from earlier documents.
 
@@ -224,6 +291,21 @@ def surroundings(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
+def compared_by_size(group: np.ndarray, doc: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """:func:`compared` for all small groups together, and for each large one on its own."""
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    sizes = np.diff(np.r_[starts, len(group)])
+    small = np.flatnonzero(np.repeat(sizes < LARGE, sizes))
+    parts = []
+    if len(small):
+        row, first, end, other = compared(group[small], doc[small], words[small])
+        parts.append((small[row], first, end, small[other]))
+    for start, size in zip(starts[sizes >= LARGE], sizes[sizes >= LARGE]):
+        row, first, end, other = compared_large(doc[start : start + size], words[start : start + size])
+        parts.append((row + start, first, end, other + start))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
 def repeats(documents: DataFrame) -> DataFrame:
     """Passages that an earlier document holds too: ``doc_id, first_word, end_word, earlier_id``.
 
@@ -270,7 +352,7 @@ def repeats(documents: DataFrame) -> DataFrame:
     def compare(table: pa.Table, changes: np.ndarray) -> pa.RecordBatch:
         doc, at = table["doc_id"].to_numpy(), table["at"].to_numpy()
         words = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint16).reshape(-1, WIDTH)
-        row, first, end, other = compared(np.cumsum(changes), doc, words)
+        row, first, end, other = compared_by_size(np.cumsum(changes), doc, words)
         start = at[row] - SIDE
         columns = doc[row], (start + first).astype(np.int32), (start + end).astype(np.int32), doc[other]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)

@@ -113,3 +113,24 @@ def test_sliding_min():
     for width in (1, 2, 3, 31, 46, 64):
         want = [values[i : i + width].min() for i in range(len(values) - width + 1)]
         assert passages.sliding_min(values, width).tolist() == want
+
+
+def test_a_large_group_gets_few_close_looks(monkeypatch):
+    """Rows that share 30 words are told apart by counting; copies are found as in a small group."""
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    words = rng.integers(1, 60_000, (600, passages.WIDTH)).astype(np.uint16)
+    words[:, 35:65] = words[0, 35:65]
+    looks, close = [], passages.same_passage
+    monkeypatch.setattr(passages, "same_passage", lambda own, other: looks.append(len(own)) or close(own, other))
+    group, doc = np.zeros(600, np.int64), np.arange(600) // 2
+    assert len(passages.compared_by_size(group, doc, words)[0]) == 0
+    assert sum(looks) == 0
+
+    copies = np.arange(0, 600, 3)
+    words[copies, 20:80] = words[0, 20:80]
+    words[copies[::4], 70] += 1
+    found = sorted(zip(*(x.tolist() for x in passages.compared_by_size(group, doc, words))))
+    assert {row for row, *_ in found} == set(copies[1:].tolist())
+    assert found == sorted(zip(*(x.tolist() for x in passages.compared(group, doc, words))))
