@@ -23,13 +23,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import TECH_COLUMNS, col, typed_null
 from ..workspace import saved
-from .duplicates import flag_duplicates
+from .duplicates import flag_duplicates, rank_order
 from .mapping import apply_mapping, validate_mapping
 
 LOAD_STATE = (
@@ -38,6 +38,11 @@ LOAD_STATE = (
     ("errors", T.ArrayType(T.StringType())),
 )
 
+#: Rows are counted by this many hash values of the field that tells duplicates, to find very large groups ...
+HASH_VALUES = 65_536
+#: ... and a hash value with more rows than this is not left to one task.
+LARGE_GROUP = 250_000
+
 
 def with_load_state(df: DataFrame) -> DataFrame:
     """Add NULL ``id``, ``success`` and ``errors``: every row starts eligible."""
@@ -70,7 +75,10 @@ def match_ids(stg: DataFrame, tgt: DataFrame, key: str, id_col: str = "Id") -> D
     Keys compare exactly; NULL keys never match; rows without a match keep
     their id.  Applies to rows of every source in the staging.
     """
-    ids = target_ids(tgt, key, id_col)
+    return _with_ids(stg, target_ids(tgt, key, id_col), key)
+
+
+def _with_ids(stg: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     joined = stg.join(ids, col(key) == F.col("_match_key"), "left")
     return joined.select(
         *[
@@ -80,6 +88,39 @@ def match_ids(stg: DataFrame, tgt: DataFrame, key: str, id_col: str = "Id") -> D
     )
 
 
+def match_and_flag(stg: DataFrame, tgt: DataFrame, key: str, by: str = "Name", large: int = LARGE_GROUP) -> DataFrame:
+    """Target ids and duplicate flags as :func:`match_ids` and then ``flag_duplicates`` give them.
+
+    A staged row is wide, and one after the other the two steps shuffle and
+    save it several times.  Here it moves once, to the rows of its ``by``
+    value; the ids found for its key are sent there too.  Rows without a
+    value are never flagged, and values that very many rows hold take the
+    two steps, which spread them over many tasks.  ``stg`` is read several
+    times, mostly for one or two columns.
+    """
+    ids = target_ids(tgt, key)
+    valued = stg.filter(col(by).isNotNull())
+    place = F.pmod(F.xxhash64(col(by)), F.lit(HASH_VALUES))
+    sizes = valued.groupBy(place.alias("_place")).agg(F.count(F.lit(1)).alias("_n"))
+    crowded = [r["_place"] for r in sizes.filter(F.col("_n") > large).collect()]
+    rest = _with_ids(stg.filter(col(by).isNull()), ids, key)
+    if crowded:
+        rest = rest.unionByName(flag_duplicates(_with_ids(valued.filter(place.isin(crowded)), ids, key), by, key))
+        valued = valued.filter(~place.isin(crowded))
+
+    found = valued.select(*map(col, dict.fromkeys([by, key]))).join(ids, col(key) == F.col("_match_key"))
+    found = found.drop("_match_key").filter(F.col("_target_id").isNotNull())
+    together = valued.unionByName(found, allowMissingColumns=True).repartition(col(by))
+    matched = together.withColumn(
+        "id", F.coalesce(F.max("_target_id").over(Window.partitionBy(col(by), col(key))), F.col("id"))
+    )
+    is_row = F.col("_target_id").isNull()
+    order = Window.partitionBy(col(by)).orderBy(~is_row, *rank_order(key), F.col("errors").isNotNull())
+    ranked = matched.withColumn("_rank", F.row_number().over(order)).filter(is_row)
+    flag = F.when(F.col("_rank") > 1, F.array(F.col("_rank").cast("string"))).otherwise(F.col("errors"))
+    return ranked.select(*[(flag.alias("errors") if c == "errors" else col(c)) for c in stg.columns]).unionByName(rest)
+
+
 def conform_to(rows: DataFrame, staging_schema: T.StructType) -> DataFrame:
     """Cast ``rows``' columns shared with the staging to the staging's types.
 
@@ -140,9 +181,11 @@ def stage_rows(
     """
     rows = with_load_state(apply_mapping(src, mapping, obj, source))
     staged = rows if previous is None else replace_source(previous, rows, source)
-    if tgt is not None:
+    if tgt is not None and dup_by is not None:
+        staged = match_and_flag(staged, tgt, key, dup_by)
+    elif tgt is not None:
         staged = match_ids(staged, tgt, key)
-    if dup_by is not None:
+    elif dup_by is not None:
         staged = flag_duplicates(staged, dup_by, key)
     for check in checks:
         staged = staged.transform(check)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from carryover.plans import jobs
 from carryover.functions import trigrams
 from carryover.operators import duplicates as dup
+from carryover.operators import staging
 from carryover.operators.ranking import row_number_within
 
 STAGING = "AccountNumber string, Name string, source_table string, id string, success boolean, errors array<string>"
@@ -246,3 +248,38 @@ def test_company_names_are_never_broadcast(spark, monkeypatch):
     names = spark.createDataFrame([(f"long company name {i}", "a") for i in range(20)], "name string, source string")
     assert dup.company_clusters(names).count() == 20
     assert plans and "Broadcast" not in plans[0]
+
+
+@pytest.mark.parametrize("large", [2, 1000])
+def test_ids_and_flags_found_together_equal_those_found_one_after_the_other(spark, large):
+    # Made-up rows: names and keys that repeat or are missing, earlier ids and errors, and exact copies.
+    rows = spark.range(400).selectExpr(
+        "if(id % 11 = 0, null, concat('K', id % 90)) AS AccountNumber",
+        "if(id % 7 = 0, null, if(id % 3 = 0, 'Hot', concat('N', id % 50))) AS Name",
+        "id % 2 AS Size",
+        "'src' AS source_table",
+        "if(id % 13 = 0, concat('old', id % 90), null) AS id",
+        "cast(null AS boolean) AS success",
+        "if(id % 5 = 0, array('Earlier: kept'), null) AS errors",
+    )
+    target = spark.range(60).selectExpr("if(id = 5, null, concat('K', id % 40)) AS AccountNumber", "concat('T', 100 + id) AS Id")
+    rows, key = rows.unionByName(rows.limit(50)).localCheckpoint(), "AccountNumber"
+    found = staging.match_and_flag(rows, target, key, large=large)
+    expected = dup.flag_duplicates(staging.match_ids(rows, target, key))
+    assert found.columns == expected.columns
+    # Which of the rows tied on id and key gets which rank is open, but not the ranks that they share.
+    for columns in (["AccountNumber", "Name", "Size", "source_table", "id", "success"], ["AccountNumber", "Name", "id", "errors"]):
+        a, b = found.select(*columns), expected.select(*columns)
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_a_staged_row_is_shuffled_once(spark, capsys):
+    rows = spark.range(40).selectExpr(
+        "concat('K', id) AS AccountNumber", "concat('N', id % 9) AS Name", "uuid() AS Payload", "'s' AS source_table"
+    )
+    rows = staging.with_load_state(rows).localCheckpoint()
+    target = spark.createDataFrame([("K1", "T1")], "AccountNumber string, Id string")
+    staging.match_and_flag(rows, target, "AccountNumber").explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    # Once for the rows with a name and once for those without.
+    assert sum(") Exchange" in n and "Payload" in n for n in nodes) == 2
