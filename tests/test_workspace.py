@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from carryover import workspace
@@ -101,3 +103,12 @@ def test_clean_up_keeps_what_changes_build_on(spark, monkeypatch):
     ws.write_changes("t", _changed(spark, "a", 3), ["k"], "v IS NULL")
     assert ws.clean_up("t") == [1]
     assert ws.table("t").collect() == [("a", 3)]
+
+
+def test_exports_are_packed(spark, tmp_path):
+    ws = Workspace.create(spark, str(tmp_path))
+    rows = spark.range(1000).selectExpr("concat('row ', id) text", "repeat('same ', 20) note")
+    ws.export("report", rows)
+    files = list(Path(ws.export_path("report")).glob("part-*"))
+    assert sum(f.stat().st_size for f in files) < 20_000
+    assert ws.exported("report", rows.schema).exceptAll(rows).isEmpty() and ws.exported("report", rows.schema).count() == 1000
