@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions import col, differs
 from ..workspace import saved
-from .staging import mapped_fields, match_ids
+from .staging import mapped_fields
 
 
-def upsert_plan(stg: DataFrame, tgt: DataFrame, key: str) -> DataFrame:
+def upsert_plan(stg: DataFrame, tgt: DataFrame, key: str, look_up: bool = False) -> DataFrame:
     """What each business key of a staging needs in the target.
 
     Returns one row per key: the key, ``id`` (the record it holds, if any),
@@ -24,7 +24,12 @@ def upsert_plan(stg: DataFrame, tgt: DataFrame, key: str) -> DataFrame:
     * ``duplicate``: all its rows were flagged.
 
     A NULL staged value never disagrees.  Fields that the target lacks are
-    not compared.
+    not compared.  With ``look_up`` a key that the target holds has the id
+    found there, whatever the staging says.
+
+    Staged rows are wide and mostly without a record, so they move once, to
+    their key, and the records are brought there.  ``stg`` is read twice, the
+    second time for keys and ids alone.
     """
     fields = mapped_fields(stg)
     record = F.struct(*(col(f).alias(f) for f in fields))
@@ -37,7 +42,13 @@ def upsert_plan(stg: DataFrame, tgt: DataFrame, key: str) -> DataFrame:
     )
     held = [f for f in fields if f in tgt.columns]
     records = tgt.select(F.col("Id").alias("_id"), F.struct(*(col(f).alias(f) for f in held)).alias("_held"))
-    joined = keys.join(records, F.col("id") == F.col("_id"), "left")
+    holders = stg.where(col(key).isNotNull()).groupBy(col(key).alias("_holder")).agg(F.max("id").alias("_wanted"))
+    if look_up:
+        found = tgt.where(col(key).isNotNull()).groupBy(col(key).alias("_match_key")).agg(F.max("Id").alias("_found"))
+        holders = holders.join(found, F.col("_holder") == F.col("_match_key"), "left")
+        holders = holders.withColumn("_wanted", F.coalesce("_found", "_wanted"))
+    held_by = holders.join(records, F.col("_wanted") == F.col("_id")).select("_holder", "_id", "_held")
+    joined = keys.join(held_by, F.col("_key") == F.col("_holder"), "left").withColumn("id", F.coalesce("_id", "id"))
 
     def changed(field: str):
         staged, there = F.col("record")[field], F.col("_held")[field]
@@ -79,11 +90,10 @@ def upsert(ws, target, obj: str, key: str, stg: DataFrame, records: DataFrame |
     """
     name = f"upsert_{obj.lower()}"
     records = target.read(obj) if records is None else records
-    if records is None:
+    known = records is not None
+    if not known:
         records = stg.sparkSession.createDataFrame([], "Id string")
-    else:
-        stg = match_ids(stg, records, key)
-    ws.write_version(name, upsert_plan(stg, records, key), step="upsert_plan")
+    ws.write_version(name, upsert_plan(stg, records, key, look_up=known), step="upsert_plan")
     plan = ws.table(name)
     wanted = plan.where(F.col("action") == "updated").select("id", "record.*")
     target.update(obj, wanted)

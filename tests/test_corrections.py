@@ -69,6 +69,26 @@ def test_a_second_upsert_of_one_staging_creates_nothing(spark, tmp_path):
     assert target.read("Account").count() == 3
 
 
+def test_staged_rows_move_once_to_their_key(spark):
+    """Records are brought to the staged rows; those, being wide, are not sent on to the records."""
+    records = spark.createDataFrame([("1", False, "a", "old", None), ("2", False, "a", "x", None), ("9", False, "z", "z", None)], HELD)
+    rows = [("a", "x", None, "src", None), ("b", "y", None, "src", None), ("c", "new", None, "src", "1"), (None, "n", None, "src", "2")]
+    staged = spark.createDataFrame([(*r, None, None) for r in rows], STAGED)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = corrections.upsert_plan(staged, records, "AccountNumber", look_up=True)
+        assert "hashpartitioning(id#" not in plan._jdf.queryExecution().executedPlan().toString()
+        found = {r.AccountNumber: (r.id, r.action, r.changed_fields) for r in plan.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {
+        "a": ("2", "unchanged", []),
+        "b": (None, "created", []),
+        "c": ("1", "updated", ["AccountNumber", "Name"]),
+        None: ("2", "conflict", []),
+    }
+
+
 def test_merge_moves_contacts_and_settles(spark, tmp_path):
     ws = Workspace.create(spark, str(tmp_path))
     accounts = spark.createDataFrame(
