@@ -37,6 +37,16 @@ def test_empty_table_gives_one_workbook_with_its_columns(spark, tmp_path):
     assert table.columns == ["a", "b", "_file"] and table.count() == 0
 
 
+def test_rows_are_read_without_a_join(spark, tmp_path):
+    """Workbooks with their columns in another order, or without some, form one table that no join has to put together."""
+    write_workbooks(spark.createDataFrame([("1", 1.5, True)], "a string, b double, c boolean"), str(tmp_path), "1/t.xlsx")
+    write_workbooks(spark.createDataFrame([(2.5, "2"), (None, "3")], "b double, a string"), str(tmp_path), "2/t.xlsx")
+    table = read_tables(spark, str(tmp_path))["t"].drop("_file")
+    assert table.schema.simpleString() in ("struct<a:string,b:double,c:boolean>", "struct<b:double,a:string,c:boolean>")
+    assert sorted(map(tuple, table.select("a", "b", "c").collect())) == [("1", 1.5, True), ("2", 2.5, None), ("3", None, None)]
+    assert "Join" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_long_sheet_needs_little_memory(spark, tmp_path):
     write_workbooks(spark.range(40_000).selectExpr("concat('row ', id) a", "repeat('x', 50) b"), str(tmp_path))
     data = next(Path(tmp_path).glob("*.xlsx")).read_bytes()
